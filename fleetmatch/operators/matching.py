@@ -159,7 +159,8 @@ def far_candidates(riders: DataFrame, drivers: DataFrame, prof: P.ScoringProfile
     # A driver whose label equals the rider's preference is covered by the labelled list.
     rest = rest.where(~_vehicle_hit(F.col("_pkey"), F.col("_vkey")))
 
-    cols = RIDER_SIDE + [c for c in DRIVER_SIDE if c not in RIDER_SIDE]
+    rider_cols = [c for c in riders.columns if c != "_salt"]
+    cols = rider_cols + [c for c in DRIVER_SIDE if c not in rider_cols]
     far = hits.select(*cols).unionByName(rest.select(*cols))
     d = haversine_km(F.col("rider_lat"), F.col("rider_lon"), F.col("driver_lat"), F.col("driver_lon"))
     return far.withColumn("distance_km", d).where(F.col("distance_km") > F.lit(radius))
