@@ -41,16 +41,18 @@ RIDER_DETAILS = ["rider_location", "preferred_vehicle", "urgency"]
 MAX_BROADCAST_LIST_ROWS = 100_000
 
 
-def ready_drivers(drivers: DataFrame, prof: P.ScoringProfile) -> DataFrame:
+def ready_drivers(drivers: DataFrame, prof: P.ScoringProfile, group: list[str] | None = None) -> DataFrame:
     """Available, matchable drivers (exact repeats once) with the driver-only scoring terms.
 
     ``_dkey`` hashes the whole row; with ``driver_id`` it identifies a row, so
     pairs can carry two numbers instead of every descriptive column.
     """
-    d = match_ready_drivers(drivers, availability=prof.availability, defaults=prof.fill_defaults)
+    group = list(group or [])
+    d = match_ready_drivers(drivers, availability=prof.availability, defaults=prof.fill_defaults, keep=group)
     d = d.withColumnRenamed("location", "driver_location").withColumnRenamed("lat", "driver_lat")
     d = d.withColumnRenamed("lon", "driver_lon")
     return d.select(
+        *group,
         "driver_id",
         F.xxhash64(*[F.col(c) for c in ["driver_id"] + DRIVER_DETAILS]).alias("_dkey"),
         *DRIVER_DETAILS,
@@ -62,11 +64,13 @@ def ready_drivers(drivers: DataFrame, prof: P.ScoringProfile) -> DataFrame:
     )
 
 
-def ready_riders(riders: DataFrame, prof: P.ScoringProfile) -> DataFrame:
+def ready_riders(riders: DataFrame, prof: P.ScoringProfile, group: list[str] | None = None) -> DataFrame:
     """Matchable riders with the rider-only scoring terms; exact repeats are still present."""
-    r = match_ready_riders(riders, defaults=prof.fill_defaults, distinct=False)
+    group = list(group or [])
+    r = match_ready_riders(riders, defaults=prof.fill_defaults, distinct=False, keep=group)
     r = r.withColumnRenamed("location", "rider_location")
     return r.select(
+        *group,
         "rider_id",
         F.xxhash64(*[F.col(c) for c in ["rider_id"] + RIDER_DETAILS]).alias("_rkey"),
         *RIDER_DETAILS,
@@ -119,13 +123,16 @@ def _salt_count(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))))
 
 
-def far_candidates(riders: DataFrame, drivers: DataFrame, prof: P.ScoringProfile) -> DataFrame:
+def far_candidates(
+    riders: DataFrame, drivers: DataFrame, prof: P.ScoringProfile, group: list[str] | None = None
+) -> DataFrame:
     """Pairs beyond the zero-point radius that can still reach a rider's top N (see module notes).
 
     ``riders`` and ``drivers`` hold the narrow columns, riders free of repeats.
     """
     if not prof.weights_nonnegative():
         raise ValueError("matching without a cut-off needs non-negative traffic and urgency weights")
+    group = list(group or [])
     n = prof.top_n
     radius = prof.search_radius_km
     u_values = sorted({float(w) for _, w in prof.urgency_weights} | {float(prof.urgency_default)})
@@ -135,12 +142,12 @@ def far_candidates(riders: DataFrame, drivers: DataFrame, prof: P.ScoringProfile
     # Drivers with a vehicle label: best N per (label, urgency weight) with the vehicle bonus.
     by_label = _top_per(
         fleet.where(F.col("_vkey").isNotNull()).withColumn("_f", _floor_score(F.lit(float(prof.vehicle_bonus)), prof)),
-        ["_vkey", "urgency_weight"],
+        group + ["_vkey", "urgency_weight"],
         "_f",
         n,
     )
     # Any driver: best N per urgency weight without the bonus.
-    overall = _top_per(fleet.withColumn("_f", _floor_score(F.lit(0.0), prof)), ["urgency_weight"], "_f", n)
+    overall = _top_per(fleet.withColumn("_f", _floor_score(F.lit(0.0), prof)), group + ["urgency_weight"], "_f", n)
 
     salts = _salt_count(riders)
     r = riders.withColumn("_salt", F.pmod(F.xxhash64("rider_id", "_rkey"), F.lit(salts)))
@@ -148,19 +155,21 @@ def far_candidates(riders: DataFrame, drivers: DataFrame, prof: P.ScoringProfile
     labelled = by_label.withColumn("_pkey", F.col("_vkey")).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     )
-    hits = r.join(labelled, ["_pkey", "urgency_weight", "_salt"])
+    hits = r.join(labelled.drop("_vkey"), group + ["_pkey", "urgency_weight", "_salt"]).withColumn(
+        "_vkey", F.col("_pkey")
+    )
 
     # ``overall`` holds at most n rows per urgency weight, so its size is bounded by the profile.
-    if n * len(u_values) <= MAX_BROADCAST_LIST_ROWS:
+    if not group and n * len(u_values) <= MAX_BROADCAST_LIST_ROWS:
         rest = r.join(F.broadcast(overall), "urgency_weight")
     else:
         spread = overall.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        rest = r.join(spread, ["urgency_weight", "_salt"])
+        rest = r.join(spread, group + ["urgency_weight", "_salt"])
     # A driver whose label equals the rider's preference is covered by the labelled list.
     rest = rest.where(~_vehicle_hit(F.col("_pkey"), F.col("_vkey")))
 
     rider_cols = [c for c in riders.columns if c != "_salt"]
-    cols = rider_cols + [c for c in DRIVER_SIDE if c not in rider_cols]
+    cols = rider_cols + [c for c in group + DRIVER_SIDE if c not in rider_cols]
     far = hits.select(*cols).unionByName(rest.select(*cols))
     d = haversine_km(F.col("rider_lat"), F.col("rider_lon"), F.col("driver_lat"), F.col("driver_lon"))
     return far.withColumn("distance_km", d).where(F.col("distance_km") > F.lit(radius))
@@ -183,23 +192,33 @@ class Matcher:
     dropped right after scoring, before any shuffle or sort.
     """
 
-    def __init__(self, drivers: DataFrame, riders: DataFrame, prof: P.ScoringProfile, prune: bool = True):
+    def __init__(
+        self,
+        drivers: DataFrame,
+        riders: DataFrame,
+        prof: P.ScoringProfile,
+        prune: bool = True,
+        group: list[str] | None = None,
+    ):
         self.prof = prof
-        self.drivers = ready_drivers(drivers, prof)
-        self.riders = ready_riders(riders, prof)
-        narrow = self.riders.select(*RIDER_SIDE).dropDuplicates()
+        self.group = list(group or [])
+        self.drivers = ready_drivers(drivers, prof, self.group)
+        self.riders = ready_riders(riders, prof, self.group)
+        self.driver_side = self.drivers.select(*self.group, *DRIVER_SIDE)
+        narrow = self.riders.select(*self.group, *RIDER_SIDE).dropDuplicates()
         self.prune = prune
         if prune:
-            narrow = narrow.join(self._score_floor(narrow), "rider_id", "left")
+            narrow = narrow.join(self._score_floor(narrow), self.group + ["rider_id"], "left")
         self.join = SpatialJoin(
             narrow,
-            self.drivers.select(*DRIVER_SIDE),
+            self.driver_side,
             prof.search_radius_km,
             "rider_lat",
             "rider_lon",
             "driver_lat",
             "driver_lon",
             salt_by=RIDER_KEYS,
+            keys=self.group,
         )
 
     def _score_floor(self, riders: DataFrame) -> DataFrame:
@@ -209,21 +228,22 @@ class Matcher:
         fine = Grid(radius, cell_deg=Grid(radius).angle_deg / PROBE_CELL_FRACTION)
         static = F.col("rating_points") * F.col("traffic_weight")
         probes = _top_per(
-            self.drivers.select(*DRIVER_SIDE)
-            .withColumn("_fcell", fine.point_cell(F.col("driver_lat"), F.col("driver_lon")))
+            self.driver_side.withColumn("_fcell", fine.point_cell(F.col("driver_lat"), F.col("driver_lon")))
             .withColumn("_static", static),
-            ["_fcell"],
+            self.group + ["_fcell"],
             "_static",
             PROBE_PER_CELL * n,
         )
         r = riders.withColumn("_fcell", fine.point_cell(F.col("rider_lat"), F.col("rider_lon")))
         d = haversine_km(F.col("rider_lat"), F.col("rider_lon"), F.col("driver_lat"), F.col("driver_lon"))
-        pairs = r.join(probes, "_fcell").withColumn("distance_km", d)
+        pairs = r.join(probes, self.group + ["_fcell"]).withColumn("distance_km", d)
         if prof.has_cutoff:
             pairs = pairs.where(F.col("distance_km") <= F.lit(prof.search_radius_km))
         scored = score_pairs(pairs, prof).where(F.col("score_out").isNotNull())
-        nth = rank_within(scored.select("rider_id", "driver_id", "score_out"), ["rider_id"], n)
-        return nth.where(F.col("rank") == n).select("rider_id", F.col("score_out").alias("_floor"))
+        nth = rank_within(
+            scored.select(*self.group, "rider_id", "driver_id", "score_out"), self.group + ["rider_id"], n
+        )
+        return nth.where(F.col("rank") == n).select(*self.group, "rider_id", F.col("score_out").alias("_floor"))
 
     def candidates(self, pruned: bool = False) -> DataFrame:
         """Scored candidate pairs in narrow columns.
@@ -235,7 +255,7 @@ class Matcher:
         pairs = self.join.pairs()
         if not self.prof.has_cutoff:
             riders = self.join.points.drop("_cell", "_salt")
-            far = far_candidates(riders, self.drivers.select(*DRIVER_SIDE), self.prof)
+            far = far_candidates(riders, self.driver_side, self.prof, self.group)
             pairs = pairs.unionByName(far.select(*pairs.columns))
         scored = score_pairs(pairs, self.prof)
         if self.prune:
@@ -248,15 +268,16 @@ class Matcher:
         n = self.prof.top_n if top_n is None else top_n
         if n > self.prof.top_n:
             raise ValueError("ranking deeper than the profile's top_n needs a Matcher built for that depth")
-        keep = RIDER_SIDE + DRIVER_SIDE + ["distance_km", "distance_out", "raw_score", "score_out"]
-        return rank_within(self.candidates(pruned=True).select(*keep), ["rider_id"], n)
+        keep = self.group + RIDER_SIDE + DRIVER_SIDE + ["distance_km", "distance_out", "raw_score", "score_out"]
+        return rank_within(self.candidates(pruned=True).select(*keep), self.group + ["rider_id"], n)
 
     def with_details(self, pairs: DataFrame, rider_details: bool = False) -> DataFrame:
         """Joins the descriptive driver (and optionally rider) columns back to a small result."""
-        out = pairs.join(self.drivers.select(*DRIVER_KEYS, *DRIVER_DETAILS), DRIVER_KEYS)
+        dk, rk = self.group + DRIVER_KEYS, self.group + RIDER_KEYS
+        out = pairs.join(self.drivers.select(*dk, *DRIVER_DETAILS), dk)
         if rider_details:
-            riders = self.riders.select(*RIDER_KEYS, *RIDER_DETAILS).dropDuplicates(RIDER_KEYS)
-            out = out.join(riders, RIDER_KEYS)
+            riders = self.riders.select(*rk, *RIDER_DETAILS).dropDuplicates(rk)
+            out = out.join(riders, rk)
         return out
 
 
@@ -278,6 +299,7 @@ def match(
     prof: P.ScoringProfile,
     top_n: int | None = None,
     rider_details: bool = False,
+    group: list[str] | None = None,
 ) -> DataFrame:
     """Each rider's best ``top_n`` drivers under ``prof`` (default: the profile's own N).
 
@@ -286,5 +308,5 @@ def match(
     """
     if top_n is not None:
         prof = prof.with_top_n(top_n)
-    m = Matcher(drivers, riders, prof)
+    m = Matcher(drivers, riders, prof, group=group)
     return m.with_details(m.ranked(), rider_details)

@@ -61,12 +61,14 @@ def prepare_riders(riders: DataFrame) -> DataFrame:
     )
 
 
-def match_ready_drivers(drivers: DataFrame, availability: str | None = None, defaults: bool = False) -> DataFrame:
+def match_ready_drivers(
+    drivers: DataFrame, availability: str | None = None, defaults: bool = False, keep: list[str] | None = None
+) -> DataFrame:
     """Drivers that can be matched: non-NULL id, valid point, exact repeats once, optionally available only.
 
     Output columns: the input columns plus ``lat`` and ``lon``.
     """
-    d = drivers.select(*DRIVER_COLUMNS).where(F.col("driver_id").isNotNull() & is_valid_point("location"))
+    d = drivers.select(*(keep or []), *DRIVER_COLUMNS).where(F.col("driver_id").isNotNull() & is_valid_point("location"))
     d = d.dropDuplicates()
     if defaults:
         d = driver_defaults(d)
@@ -75,12 +77,14 @@ def match_ready_drivers(drivers: DataFrame, availability: str | None = None, def
     return d.withColumn("lat", latitude("location")).withColumn("lon", longitude("location"))
 
 
-def match_ready_riders(riders: DataFrame, defaults: bool = False, distinct: bool = True) -> DataFrame:
+def match_ready_riders(
+    riders: DataFrame, defaults: bool = False, distinct: bool = True, keep: list[str] | None = None
+) -> DataFrame:
     """Riders that can be matched: non-NULL id, valid point, exact repeats once (unless ``distinct`` is off).
 
     Output columns: the input columns plus ``rider_lat`` and ``rider_lon``.
     """
-    r = riders.select(*RIDER_COLUMNS).where(F.col("rider_id").isNotNull() & is_valid_point("location"))
+    r = riders.select(*(keep or []), *RIDER_COLUMNS).where(F.col("rider_id").isNotNull() & is_valid_point("location"))
     if distinct:
         r = r.dropDuplicates()
     if defaults:

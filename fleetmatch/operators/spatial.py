@@ -146,8 +146,11 @@ class SpatialJoin:
         distinct_points: bool = False,
         pairs_per_task: int | None = None,
         cell_deg: float | None = None,
+        keys: list[str] | None = None,
     ):
         self.radius_km = float(radius_km)
+        self.keys = list(keys or [])
+        cell_keys = self.keys + ["_cell"]
         self.cols = (point_lat, point_lon, area_lat, area_lon)
         grid = Grid(radius_km, cell_deg)
         budget = _pairs_per_task(points, pairs_per_task)
@@ -156,14 +159,14 @@ class SpatialJoin:
         a = grid.circle_cells(areas, area_lat, area_lon)
 
         # Cells whose pair work exceeds the budget, with the number of buckets to split them into.
-        p_hist = p.groupBy("_cell").agg(F.count(F.lit(1)).alias("_np"))
-        a_hist = a.groupBy("_cell").agg(F.count(F.lit(1)).alias("_na"))
+        p_hist = p.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_np"))
+        a_hist = a.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_na"))
         work = F.col("_np") * F.col("_na")
         hot = (
-            p_hist.join(a_hist, "_cell")
+            p_hist.join(a_hist, cell_keys)
             .where(work > F.lit(budget))
             .select(
-                "_cell", F.least(F.col("_np"), F.ceil(work / F.lit(float(budget)))).cast("int").alias("_buckets")
+                *cell_keys, F.least(F.col("_np"), F.ceil(work / F.lit(float(budget)))).cast("int").alias("_buckets")
             )
         )
 
@@ -171,13 +174,13 @@ class SpatialJoin:
         salt = F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*hash_cols), F.col("_buckets")).cast("int")
         )
-        p = p.join(hot, "_cell", "left").withColumn("_salt", salt).drop("_buckets")
-        p = p.repartition(_join_partitions(points), "_cell", "_salt")
+        p = p.join(hot, cell_keys, "left").withColumn("_salt", salt).drop("_buckets")
+        p = p.repartition(_join_partitions(points), *cell_keys, "_salt")
         if distinct_points:
             p = p.dropDuplicates(point_cols + ["_cell", "_salt"])
         self.points = p
         self.areas = (
-            a.join(hot, "_cell", "left")
+            a.join(hot, cell_keys, "left")
             .withColumn(
                 "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - F.lit(1)))
             )
@@ -188,7 +191,7 @@ class SpatialJoin:
         point_lat, point_lon, area_lat, area_lon = self.cols
         d = haversine_km(F.col(point_lat), F.col(point_lon), F.col(area_lat), F.col(area_lon))
         return (
-            self.points.join(self.areas, ["_cell", "_salt"])
+            self.points.join(self.areas, self.keys + ["_cell", "_salt"])
             .withColumn(distance_col, d)
             .where(F.col(distance_col) <= F.lit(self.radius_km))
             .drop("_cell", "_salt")

@@ -209,3 +209,58 @@ SELECT rider_id, CAST(rank AS INTEGER) AS rank, driver_id, driver_name, vehicle_
        match_score, traffic_zone
 FROM k WHERE rank <= 3
 """
+
+_FIRST_HIT_T = """CASE WHEN contains(lower(traffic_zone), 'low') THEN 1.0 WHEN contains(lower(traffic_zone), 'medium') THEN 0.9::DOUBLE
+  WHEN contains(lower(traffic_zone), 'high') THEN 0.75 ELSE 0.9::DOUBLE END"""
+_FIRST_HIT_U = """CASE WHEN contains(lower(urgency), 'high') THEN 1.3::DOUBLE WHEN contains(lower(urgency), 'medium') THEN 1.0
+  WHEN contains(lower(urgency), 'low') THEN 0.8::DOUBLE ELSE 1.0 END"""
+_NON_EMPTY_V = """CASE WHEN preferred_vehicle <> '' AND vehicle_type <> '' AND lower(preferred_vehicle) = lower(vehicle_type)
+  THEN 30.0 ELSE 0.0 END"""
+
+# Brute-force dashboard matching: every rider against every available driver, no cut-off, rounded values.
+MATCH_DASHBOARD_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM drivers d WHERE driver_id IS NOT NULL AND {_VALID.format(t='d', c='location')}),
+r AS (SELECT DISTINCT * FROM riders r WHERE rider_id IS NOT NULL AND {_VALID.format(t='r', c='location')}),
+p AS (
+  SELECT r.rider_id, d.driver_id, d.name AS driver_name, d.vehicle_type, d.rating, d.traffic_zone,
+         {_HAVERSINE} AS distance_km, r.preferred_vehicle, r.urgency
+  FROM r, d WHERE d.status IS NULL OR d.status = '' OR lower(d.status) = 'available'),
+s AS (
+  SELECT *, floor(((greatest(0.0, 50.0 - least(distance_km, 50.0) / 50.0 * 50.0) + {_NON_EMPTY_V}
+             + CASE WHEN rating IS NULL OR isnan(rating) THEN 0.0 ELSE rating / 5.0 * 20.0 END)
+            * {_FIRST_HIT_T} * {_FIRST_HIT_U}) * 100 + 0.5) / 100 AS match_score,
+         floor(distance_km * 100 + 0.5) / 100 AS distance_r
+  FROM p),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY rider_id ORDER BY match_score DESC NULLS LAST, driver_id) AS rank FROM s)
+SELECT rider_id, CAST(rank AS INTEGER) AS rank, driver_id, driver_name, vehicle_type, rating, distance_r AS distance_km,
+       match_score, traffic_zone, preferred_vehicle, urgency
+FROM k WHERE rank <= 3
+"""
+
+# Brute-force service matching: defaults, no cut-off, 100/30/25 points, truncated values.
+MATCH_SERVICE_SQL = f"""
+WITH d0 AS (SELECT DISTINCT * FROM drivers d WHERE driver_id IS NOT NULL AND {_VALID.format(t='d', c='location')}),
+d AS (SELECT driver_id, location, vehicle_type,
+             CASE WHEN rating IS NULL OR isnan(rating) THEN 0.0 ELSE rating END AS rating,
+             coalesce(status, 'available') AS status, coalesce(traffic_zone, 'medium') AS traffic_zone FROM d0),
+r0 AS (SELECT DISTINCT * FROM riders r WHERE rider_id IS NOT NULL AND {_VALID.format(t='r', c='location')}),
+r AS (SELECT rider_id, location, coalesce(preferred_vehicle, 'Any') AS preferred_vehicle,
+             coalesce(urgency, 'medium') AS urgency FROM r0),
+p AS (
+  SELECT r.rider_id, r.location AS rider_location, r.preferred_vehicle, r.urgency, d.driver_id,
+         d.location AS driver_location, d.vehicle_type, d.rating, d.traffic_zone,
+         trunc({_HAVERSINE} * 100) / 100 AS t
+  FROM r, d WHERE lower(d.status) = 'available'),
+s AS (
+  SELECT *, trunc(((greatest(0.0, 100.0 - least(t, 50.0) / 50.0 * 100.0) + {_NON_EMPTY_V}
+             + CASE WHEN rating = 0 THEN 10.0 ELSE rating / 5.0 * 25.0 END)
+            * {_FIRST_HIT_T} * {_FIRST_HIT_U}) * 100) / 100 AS match_score
+  FROM p),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY rider_id ORDER BY match_score DESC NULLS LAST, driver_id) AS rank FROM s)
+SELECT rider_id, rider_location, rider_location[1] AS rider_lat, rider_location[2] AS rider_lon, preferred_vehicle,
+       urgency, driver_id, driver_location, driver_location[1] AS driver_lat, driver_location[2] AS driver_lon,
+       vehicle_type, rating, traffic_zone, t AS distance_km, match_score, CAST(rank AS INTEGER) AS rank
+FROM k WHERE rank <= 3
+"""

@@ -47,3 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Cuts the lineage of an expensive intermediate result with a reliable checkpoint.
+
+    The checkpoint lands in the shared checkpoint folder, so it survives the loss
+    of an executor, and later references read it instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
