@@ -51,11 +51,13 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     """Haversine distance in km on a sphere of radius 6371 km; NULL in gives NULL out.
 
     The inner term is clamped to 1 so that rounding error near antipodes cannot
-    produce NaN. The clamp uses ``when`` rather than ``least`` so a NULL stays NULL.
+    produce NaN. ``least`` names the term once (the expression may be inlined into
+    join conditions); since it skips NULLs, NULL inputs are tested separately.
     """
     phi1, phi2 = F.radians(lat1), F.radians(lat2)
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lon2 - lon1)
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    h = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
-    return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
+    d = F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+    known = lat1.isNotNull() & lon1.isNotNull() & lat2.isNotNull() & lon2.isNotNull()
+    return F.when(known, d)

@@ -30,9 +30,12 @@ def is_available(status: Column, rule: str) -> Column:
 
 
 def truncate2(x: Column) -> Column:
-    """x*100 truncated toward zero, over 100. NULL stays NULL."""
-    scaled = x * F.lit(100.0)
-    return F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled)) / F.lit(100.0)
+    """x*100 truncated toward zero, over 100. NULL stays NULL.
+
+    The cast to long truncates toward zero and names ``x`` once, so the expression
+    stays small when the optimizer inlines it into a join condition.
+    """
+    return (x * F.lit(100.0)).try_cast("long") / F.lit(100.0)
 
 
 def round_half_up2(x: Column) -> Column:

@@ -29,6 +29,7 @@ from fleetmatch.functions import scoring as S
 from fleetmatch.functions.geo import haversine_km
 from fleetmatch.operators.prepare import match_ready_drivers, match_ready_riders
 from fleetmatch.operators.spatial import Grid, SpatialJoin
+from fleetmatch.session import materialize
 
 # Narrow columns carried through the pair join; descriptive columns are joined back after the cut.
 RIDER_KEYS = ["rider_id", "_rkey"]
@@ -202,13 +203,16 @@ class Matcher:
     ):
         self.prof = prof
         self.group = list(group or [])
-        self.drivers = ready_drivers(drivers, prof, self.group)
+        # The prepared sides feed the range join, the cell histograms, the probes, the far
+        # lists and the final lookups; a reliable checkpoint computes each of them once.
+        self.drivers = materialize(ready_drivers(drivers, prof, self.group))
         self.riders = ready_riders(riders, prof, self.group)
         self.driver_side = self.drivers.select(*self.group, *DRIVER_SIDE)
         narrow = self.riders.select(*self.group, *RIDER_SIDE).dropDuplicates()
         self.prune = prune
         if prune:
             narrow = narrow.join(self._score_floor(narrow), self.group + ["rider_id"], "left")
+        narrow = materialize(narrow)
         self.join = SpatialJoin(
             narrow,
             self.driver_side,
@@ -253,16 +257,19 @@ class Matcher:
         ``pruned``, pairs that cannot reach their rider's top N are left out.
         """
         pairs = self.join.pairs()
-        if not self.prof.has_cutoff:
-            riders = self.join.points.drop("_cell", "_salt")
-            far = far_candidates(riders, self.driver_side, self.prof, self.group)
-            pairs = pairs.unionByName(far.select(*pairs.columns))
-        scored = score_pairs(pairs, self.prof)
         if self.prune:
+            near = score_pairs(pairs, self.prof)
             if pruned:
-                scored = scored.where(F.col("_floor").isNull() | (F.col("score_out") >= F.col("_floor")))
-            scored = scored.drop("_floor")
-        return scored
+                near = near.where(F.col("_floor").isNull() | (F.col("score_out") >= F.col("_floor")))
+            near = near.drop("_floor")
+        else:
+            near = score_pairs(pairs, self.prof)
+        if self.prof.has_cutoff:
+            return near
+        riders = self.join.points.drop("_cell", "_salt", "_floor")
+        far = far_candidates(riders, self.driver_side, self.prof, self.group)
+        far = score_pairs(far, self.prof)
+        return near.unionByName(far.select(*near.columns))
 
     def ranked(self, top_n: int | None = None) -> DataFrame:
         n = self.prof.top_n if top_n is None else top_n

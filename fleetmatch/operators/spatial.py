@@ -36,8 +36,10 @@ from fleetmatch.functions.geo import EARTH_RADIUS_KM, haversine_km
 BOX_MARGIN_DEG = 1e-6
 # Cell keys: row index times this constant plus the column index.
 _ROW_STRIDE = 1 << 24
-# Default budget of pair evaluations in one join task before a cell is split.
-DEFAULT_PAIRS_PER_TASK = 20_000_000
+# Smallest budget of pair evaluations in one join task before a cell is split; the budget
+# grows with the total work so that the number of split buckets stays near 4 per partition.
+DEFAULT_PAIRS_PER_TASK = 500_000
+BUCKETS_PER_PARTITION = 4
 PAIRS_PER_TASK_CONF = "fleetmatch.join.pairsPerTask"
 # Grid cells per search radius: smaller cells copy each circle to more cells but test fewer far pairs.
 CELLS_PER_RADIUS = 3
@@ -162,12 +164,12 @@ class SpatialJoin:
         p_hist = p.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_np"))
         a_hist = a.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_na"))
         work = F.col("_np") * F.col("_na")
-        hot = (
-            p_hist.join(a_hist, cell_keys)
-            .where(work > F.lit(budget))
-            .select(
-                *cell_keys, F.least(F.col("_np"), F.ceil(work / F.lit(float(budget)))).cast("int").alias("_buckets")
-            )
+        cells = p_hist.join(a_hist, cell_keys).withColumn("_work", work)
+        total = cells.select(F.sum("_work")).scalar()
+        share = total / F.lit(float(BUCKETS_PER_PARTITION * _join_partitions(points)))
+        limit = F.greatest(F.lit(float(budget)), F.coalesce(share, F.lit(float(budget))))
+        hot = cells.where(F.col("_work") > limit).select(
+            *cell_keys, F.least(F.col("_np"), F.ceil(F.col("_work") / limit)).cast("int").alias("_buckets")
         )
 
         hash_cols = [F.col(c) for c in (salt_by or point_cols)]

@@ -119,7 +119,7 @@ def custom_matches(drivers: DataFrame, riders: DataFrame, profiles: DataFrame) -
     rows = chosen.limit(MAX_PROFILES + 1).collect()
     if len(rows) > MAX_PROFILES:
         raise ValueError(f"more than {MAX_PROFILES} scoring profiles")
-    d = drivers.cache() if len(rows) > 1 else drivers
+    d = drivers
     parts = []
     for row in sorted(rows, key=lambda r: r["profile_name"]):
         prof = P.custom_profile(
