@@ -175,3 +175,19 @@ def substring_match_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles the inputs: fleet and mean rating per vehicle, available per zone, riders per urgency."""
     return input_profile_job(spark, read_drivers(spark, data_dir), read_riders(spark, data_dir)).matches
+
+
+def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard export: every dashboard match in the twelve-column report layout, written as headed CSV."""
+    from fleetmatch.operators import matching as M
+
+    m = M.match(read_drivers(spark, data_dir), read_riders(spark, data_dir), P.DASHBOARD, rider_details=True)
+    m = m.select(
+        "rider_id", "rider_location", "preferred_vehicle", "urgency", F.col("rank").cast("int"), "driver_id",
+        F.col("name").alias("driver_name"), "vehicle_type", "rating", F.col("distance_out").alias("distance_km"),
+        F.col("score_out").alias("match_score"), "traffic_zone",
+    )
+    report = sinks.report_csv(m)
+    path = scratch_dir(spark, "report-csv")
+    sinks.write_csv(report, path)
+    return sinks.read_csv(spark, path, report.schema)
