@@ -212,35 +212,92 @@ class Matcher:
         self.prune = prune
         if prune:
             narrow = narrow.join(self._score_floor(narrow), self.group + ["rider_id"], "left")
-        narrow = materialize(narrow)
-        self.join = SpatialJoin(
-            narrow,
-            self.driver_side,
-            prof.search_radius_km,
-            "rider_lat",
-            "rider_lon",
-            "driver_lat",
-            "driver_lon",
-            salt_by=RIDER_KEYS,
-            keys=self.group,
+        self.narrow = materialize(narrow)
+        self.radius = prof.search_radius_km
+        if prune and prof.weights_nonnegative():
+            self.pairs = self._reach_pairs()
+        else:
+            self.pairs = self._full_pairs(self.narrow, self.driver_side)
+
+    def _full_pairs(self, riders: DataFrame, drivers: DataFrame) -> DataFrame:
+        """All pairs within the search radius (drivers copied to the cells of their circles)."""
+        return SpatialJoin(
+            riders, drivers, self.radius, "rider_lat", "rider_lon", "driver_lat", "driver_lon",
+            salt_by=RIDER_KEYS, keys=self.group,
+        ).pairs()
+
+    def _rating_cap(self) -> float:
+        prof = self.prof
+        cap = float(prof.max_rating_points)
+        if prof.rating_rule == P.RATING_SERVICE:
+            cap = max(cap, float(prof.zero_rating_points))
+        return cap
+
+    def _reach(self) -> Column:
+        """Per rider row, the farthest distance at which a driver with rating at most 5 can still
+        reach the rider's score floor; the full radius when the floor is unknown.
+
+        With floor f, urgency weight U, best traffic weight Tmax, vehicle bonus Vmax and rating
+        points at most Rcap, a pair needs distance points of at least x = f/(Tmax U) - Vmax - Rcap.
+        Distance points fall with distance, so that bounds the distance. The floor is lowered by
+        0.01 for rounding, and truncated distances get 0.01 km of slack.
+        """
+        prof = self.prof
+        t_max = max([w for _, w in prof.traffic_weights] + [prof.traffic_default])
+        u = F.col("urgency_weight")
+        v_max = F.when(F.col("_pkey").isNotNull(), F.lit(float(prof.vehicle_bonus))).otherwise(F.lit(0.0))
+        x = (F.col("_floor") - F.lit(0.01)) / (F.lit(float(t_max)) * u) - v_max - F.lit(self._rating_cap())
+        pts, z = float(prof.max_distance_points), float(prof.zero_points_km)
+        if pts <= 0:
+            return F.lit(self.radius)
+        d = F.lit(z) * (F.lit(pts) - x) / F.lit(pts)
+        slack = 0.01 if prof.truncate_distance_first else 0.0
+        reach = F.when(x <= F.lit(0.0), F.lit(self.radius)).otherwise(d + F.lit(slack + 1e-6))
+        known = F.col("_floor").isNotNull() & (u * F.lit(float(t_max)) > F.lit(0.0))
+        return F.when(known, F.least(F.lit(self.radius), F.greatest(F.lit(0.0), reach))).otherwise(
+            F.lit(self.radius)
         )
 
+    def _reach_pairs(self) -> DataFrame:
+        """Pairs that can reach their rider's floor: riders search their own reach among drivers
+        rated up to 5; the rare drivers with larger rating points are searched at the full radius."""
+        rp = F.col("rating_points")
+        normal = self.driver_side.where(rp.isNull() | (rp <= F.lit(self._rating_cap())))
+        strong = self.driver_side.where(rp > F.lit(self._rating_cap()))
+        riders = self.narrow.withColumn("_reach", self._reach())
+        near = SpatialJoin(
+            normal, riders, self.radius, "driver_lat", "driver_lon", "rider_lat", "rider_lon",
+            salt_by=DRIVER_KEYS, keys=self.group, area_radius="_reach",
+        ).pairs().drop("_reach")
+        return near.unionByName(self._full_pairs(self.narrow, strong))
+
     def _score_floor(self, riders: DataFrame) -> DataFrame:
         """Per rider_id, a lower bound of its N-th best score, or no row when unknown."""
         prof, n = self.prof, self.prof.top_n
         radius = prof.search_radius_km
         fine = Grid(radius, cell_deg=Grid(radius).angle_deg / PROBE_CELL_FRACTION)
         static = F.col("rating_points") * F.col("traffic_weight")
-        probes = _top_per(
-            self.driver_side.withColumn("_fcell", fine.point_cell(F.col("driver_lat"), F.col("driver_lon")))
-            .withColumn("_static", static),
-            self.group + ["_fcell"],
-            "_static",
-            PROBE_PER_CELL * n,
+        cells = self.driver_side.withColumn("_fcell", fine.point_cell(F.col("driver_lat"), F.col("driver_lon")))
+        cells = cells.withColumn("_static", static)
+        # Best static drivers of each fine cell, and of each fine cell and vehicle label (these earn
+        # the vehicle bonus for riders who prefer that label, which tightens the floor).
+        any_vehicle = _top_per(cells, self.group + ["_fcell"], "_static", PROBE_PER_CELL * n)
+        by_label = _top_per(
+            cells.where(F.col("_vkey").isNotNull()), self.group + ["_fcell", "_vkey"], "_static", PROBE_PER_CELL * n
         )
         r = riders.withColumn("_fcell", fine.point_cell(F.col("rider_lat"), F.col("rider_lon")))
         d = haversine_km(F.col("rider_lat"), F.col("rider_lon"), F.col("driver_lat"), F.col("driver_lon"))
-        pairs = r.join(probes, self.group + ["_fcell"]).withColumn("distance_km", d)
+        keys = self.group + RIDER_KEYS + DRIVER_KEYS
+        pairs = (
+            r.join(any_vehicle, self.group + ["_fcell"])
+            .unionByName(
+                r.join(by_label.withColumn("_pkey", F.col("_vkey")).drop("_vkey"), self.group + ["_fcell", "_pkey"])
+                .withColumn("_vkey", F.col("_pkey")),
+                allowMissingColumns=False,
+            )
+            .dropDuplicates(keys)
+            .withColumn("distance_km", d)
+        )
         if prof.has_cutoff:
             pairs = pairs.where(F.col("distance_km") <= F.lit(prof.search_radius_km))
         scored = score_pairs(pairs, prof).where(F.col("score_out").isNotNull())
@@ -256,7 +313,7 @@ class Matcher:
         near pairs are complete and far pairs are the class short lists. With
         ``pruned``, pairs that cannot reach their rider's top N are left out.
         """
-        pairs = self.join.pairs()
+        pairs = self.pairs if pruned else self._full_pairs(self.narrow, self.driver_side)
         if self.prune:
             near = score_pairs(pairs, self.prof)
             if pruned:
@@ -266,7 +323,7 @@ class Matcher:
             near = score_pairs(pairs, self.prof)
         if self.prof.has_cutoff:
             return near
-        riders = self.join.points.drop("_cell", "_salt", "_floor")
+        riders = self.narrow.drop("_floor")
         far = far_candidates(riders, self.driver_side, self.prof, self.group)
         far = score_pairs(far, self.prof)
         return near.unionByName(far.select(*near.columns))
@@ -290,7 +347,7 @@ class Matcher:
 
 def candidates(drivers: DataFrame, riders: DataFrame, prof: P.ScoringProfile) -> DataFrame:
     """All scored candidate pairs of ``prof`` (narrow columns)."""
-    return Matcher(drivers, riders, prof).candidates()
+    return Matcher(drivers, riders, prof, prune=False).candidates()
 
 
 def rank_within(df: DataFrame, group: list[str], n: int | None, score: str = "score_out") -> DataFrame:

@@ -85,18 +85,23 @@ class Grid:
         return self.key(i, self.col_of(lon, self.cells_in_row(i)))
 
     # -- every cell touched by a circle ------------------------------------------------
-    def circle_cells(self, df: DataFrame, lat: str, lon: str, out: str = "_cell") -> DataFrame:
-        a_deg = self.angle_deg + BOX_MARGIN_DEG
+    def circle_cells(
+        self, df: DataFrame, lat: str, lon: str, out: str = "_cell", radius_col: str | None = None
+    ) -> DataFrame:
+        """Copies each row to every cell its circle touches; ``radius_col`` gives a per-row radius in km
+        (at most the grid's radius), else the grid's radius is used."""
         la, lo = F.col(lat), F.col(lon)
-        row_lo = self.row_of(F.greatest(la - F.lit(a_deg), F.lit(-90.0)))
-        row_hi = self.row_of(F.least(la + F.lit(a_deg), F.lit(90.0)))
+        if radius_col is None:
+            angle = F.lit(self.angle)
+        else:
+            angle = F.least(F.greatest(F.col(radius_col), F.lit(0.0)), F.lit(self.radius_km)) / F.lit(EARTH_RADIUS_KM)
+        a_deg = F.degrees(angle) + F.lit(BOX_MARGIN_DEG)
+        sin_a = F.sin(F.least(angle, F.lit(math.pi / 2)))
+        row_lo = self.row_of(F.greatest(la - a_deg, F.lit(-90.0)))
+        row_hi = self.row_of(F.least(la + a_deg, F.lit(90.0)))
         cos_lat = F.cos(F.radians(la))
-        polar = (
-            (la + F.lit(a_deg) >= F.lit(90.0))
-            | (la - F.lit(a_deg) <= F.lit(-90.0))
-            | (cos_lat <= F.lit(math.sin(min(self.angle, math.pi / 2))))
-        )
-        dlon = F.degrees(F.asin(F.lit(math.sin(min(self.angle, math.pi / 2))) / cos_lat)) + F.lit(BOX_MARGIN_DEG)
+        polar = (la + a_deg >= F.lit(90.0)) | (la - a_deg <= F.lit(-90.0)) | (cos_lat <= sin_a)
+        dlon = F.degrees(F.asin(sin_a / cos_lat)) + F.lit(BOX_MARGIN_DEG)
         rows = df.withColumn("_row", F.explode(F.sequence(row_lo, row_hi)))
         n = self.cells_in_row(F.col("_row"))
         width = F.lit(360.0) / n
@@ -149,8 +154,10 @@ class SpatialJoin:
         pairs_per_task: int | None = None,
         cell_deg: float | None = None,
         keys: list[str] | None = None,
+        area_radius: str | None = None,
     ):
         self.radius_km = float(radius_km)
+        self.area_radius = area_radius
         self.keys = list(keys or [])
         cell_keys = self.keys + ["_cell"]
         self.cols = (point_lat, point_lon, area_lat, area_lon)
@@ -158,7 +165,7 @@ class SpatialJoin:
         budget = _pairs_per_task(points, pairs_per_task)
         point_cols = points.columns
         p = points.withColumn("_cell", grid.point_cell(F.col(point_lat), F.col(point_lon)))
-        a = grid.circle_cells(areas, area_lat, area_lon)
+        a = grid.circle_cells(areas, area_lat, area_lon, radius_col=area_radius)
 
         # Cells whose pair work exceeds the budget, with the number of buckets to split them into.
         p_hist = p.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_np"))
@@ -192,10 +199,13 @@ class SpatialJoin:
     def pairs(self, distance_col: str = "distance_km") -> DataFrame:
         point_lat, point_lon, area_lat, area_lon = self.cols
         d = haversine_km(F.col(point_lat), F.col(point_lon), F.col(area_lat), F.col(area_lon))
+        reach = F.lit(self.radius_km)
+        if self.area_radius is not None:
+            reach = F.least(reach, F.col(self.area_radius))
         return (
             self.points.join(self.areas, self.keys + ["_cell", "_salt"])
             .withColumn(distance_col, d)
-            .where(F.col(distance_col) <= F.lit(self.radius_km))
+            .where(F.col(distance_col) <= reach)
             .drop("_cell", "_salt")
         )
 
