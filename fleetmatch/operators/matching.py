@@ -233,7 +233,7 @@ class Matcher:
             cap = max(cap, float(prof.zero_rating_points))
         return cap
 
-    def _reach(self) -> Column:
+    def _reach(self, t_weight: float | None = None, raw: bool = False) -> Column:
         """Per rider row, the farthest distance at which a driver with rating at most 5 can still
         reach the rider's score floor; the full radius when the floor is unknown.
 
@@ -243,7 +243,7 @@ class Matcher:
         0.01 for rounding, and truncated distances get 0.01 km of slack.
         """
         prof = self.prof
-        t_max = max([w for _, w in prof.traffic_weights] + [prof.traffic_default])
+        t_max = t_weight if t_weight is not None else max([w for _, w in prof.traffic_weights] + [prof.traffic_default])
         u = F.col("urgency_weight")
         v_max = F.when(F.col("_pkey").isNotNull(), F.lit(float(prof.vehicle_bonus))).otherwise(F.lit(0.0))
         x = (F.col("_floor") - F.lit(0.01)) / (F.lit(float(t_max)) * u) - v_max - F.lit(self._rating_cap())
@@ -254,20 +254,38 @@ class Matcher:
         slack = 0.01 if prof.truncate_distance_first else 0.0
         reach = F.when(x <= F.lit(0.0), F.lit(self.radius)).otherwise(d + F.lit(slack + 1e-6))
         known = F.col("_floor").isNotNull() & (u * F.lit(float(t_max)) > F.lit(0.0))
+        if raw:
+            return F.when(known, reach).otherwise(F.lit(self.radius))
         return F.when(known, F.least(F.lit(self.radius), F.greatest(F.lit(0.0), reach))).otherwise(
             F.lit(self.radius)
         )
 
     def _reach_pairs(self) -> DataFrame:
-        """Pairs that can reach their rider's floor: riders search their own reach among drivers
-        rated up to 5; the rare drivers with larger rating points are searched at the full radius."""
+        """Pairs that can reach their rider's floor.
+
+        The reach depends on the driver's traffic weight, so each rider row is searched once per
+        weight, at that weight's reach, against drivers of that weight only (the weight is part of
+        the join key); a weight whose drivers cannot reach the floor at any distance is skipped.
+        Drivers with rating points above the cap (ratings above 5) are searched at the full radius.
+        """
         rp = F.col("rating_points")
         normal = self.driver_side.where(rp.isNull() | (rp <= F.lit(self._rating_cap())))
         strong = self.driver_side.where(rp > F.lit(self._rating_cap()))
-        riders = self.narrow.withColumn("_reach", self._reach())
+        prof = self.prof
+        weights = sorted({float(w) for _, w in prof.traffic_weights} | {float(prof.traffic_default)})
+        per_weight = None
+        for w in weights:
+            part = (
+                self.narrow.withColumn("traffic_weight", F.lit(w))
+                .withColumn("_raw_reach", self._reach(w, raw=True))
+                .where(F.col("_raw_reach") >= F.lit(0.0))
+                .withColumn("_reach", F.least(F.lit(self.radius), F.col("_raw_reach")))
+                .drop("_raw_reach")
+            )
+            per_weight = part if per_weight is None else per_weight.unionByName(part)
         near = SpatialJoin(
-            normal, riders, self.radius, "driver_lat", "driver_lon", "rider_lat", "rider_lon",
-            salt_by=DRIVER_KEYS, keys=self.group, area_radius="_reach",
+            normal, per_weight, self.radius, "driver_lat", "driver_lon", "rider_lat", "rider_lon",
+            salt_by=DRIVER_KEYS, keys=self.group + ["traffic_weight"], area_radius="_reach",
         ).pairs().drop("_reach")
         return near.unionByName(self._full_pairs(self.narrow, strong))
 
