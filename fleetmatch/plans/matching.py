@@ -264,3 +264,27 @@ SELECT rider_id, rider_location, rider_location[1] AS rider_lat, rider_location[
        vehicle_type, rating, traffic_zone, t AS distance_km, match_score, CAST(rank AS INTEGER) AS rank
 FROM k WHERE rank <= 3
 """
+
+# Brute-force lenient matching: substring labels, NULL preference read as '', missing rating worth 0.
+MATCH_LENIENT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM drivers d WHERE driver_id IS NOT NULL AND {_VALID.format(t='d', c='location')}),
+r AS (SELECT DISTINCT * FROM riders r WHERE rider_id IS NOT NULL AND {_VALID.format(t='r', c='location')}),
+p AS (
+  SELECT r.rider_id, d.driver_id, d.name AS driver_name, d.vehicle_type, d.rating, d.traffic_zone,
+         {_HAVERSINE} AS distance_km, r.preferred_vehicle, r.urgency
+  FROM r, d WHERE d.status = 'available'),
+s AS (
+  SELECT *, (50.0 - distance_km / 50.0 * 50.0
+             + CASE WHEN lower(coalesce(preferred_vehicle, '')) = lower(vehicle_type) THEN 30.0 ELSE 0.0 END
+             + CASE WHEN rating IS NULL OR isnan(rating) THEN 0.0 ELSE rating / 5.0 * 20.0 END)
+            * CASE WHEN contains(lower(traffic_zone), 'low') THEN 1.0 WHEN contains(lower(traffic_zone), 'high') THEN 0.75
+                   ELSE 0.9::DOUBLE END
+            * CASE WHEN contains(lower(urgency), 'high') THEN 1.3::DOUBLE WHEN contains(lower(urgency), 'low') THEN 0.8::DOUBLE
+                   ELSE 1.0 END AS match_score
+  FROM p WHERE distance_km <= 50.0),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY rider_id ORDER BY match_score DESC NULLS LAST, driver_id) AS rank FROM s)
+SELECT rider_id, CAST(rank AS INTEGER) AS rank, driver_id, driver_name, vehicle_type, rating, distance_km,
+       match_score, traffic_zone
+FROM k WHERE rank <= 3
+"""
