@@ -56,3 +56,46 @@ SELECT request_id,
        WHEN NOT (location[1] BETWEEN -90 AND 90) OR NOT (location[2] BETWEEN -180 AND 180) THEN 'out_of_range'
   END AS reason
 FROM d"""
+
+
+def _over(matches_sql: str, body: str) -> str:
+    return f"WITH m AS ({matches_sql})\n{body}"
+
+
+def match_report_sql() -> dict[str, str]:
+    """Reports over matches, stated over the brute-force matching SQL of their rule set."""
+    from fleetmatch.plans.matching import MATCH_DASHBOARD_SQL, MATCH_RADIUS_SQL
+
+    h = "CAST(round({c} * 100) AS BIGINT)"
+    mean2 = "floor((2 * sum(" + h + ") + count(*)) / (2 * count(*))) / 100"
+    return {
+        "matches_by_vehicle": _over(MATCH_RADIUS_SQL, "SELECT vehicle_type, count(*) AS match_count FROM m GROUP BY 1"),
+        "matches_by_zone": _over(MATCH_RADIUS_SQL, "SELECT traffic_zone, count(*) AS match_count FROM m GROUP BY 1"),
+        "match_averages": _over(
+            MATCH_RADIUS_SQL,
+            "SELECT count(*) AS match_count, avg(match_score) AS avg_score, avg(distance_km) AS avg_distance_km FROM m",
+        ),
+        "match_category_counts": _over(
+            MATCH_RADIUS_SQL,
+            "SELECT count(DISTINCT coalesce(vehicle_type, '\\u0000null')) AS vehicle_types,"
+            " count(DISTINCT coalesce(traffic_zone, '\\u0000null')) AS zones FROM m",
+        ),
+        "zone_stats": _over(
+            MATCH_DASHBOARD_SQL,
+            "SELECT coalesce(nullif(traffic_zone, ''), 'Unknown') AS traffic_zone, count(*) AS match_count, "
+            + mean2.format(c="match_score") + " AS avg_score, "
+            + mean2.format(c="distance_km") + " AS avg_distance_km FROM m GROUP BY 1",
+        ),
+        "distance_by_vehicle": _over(
+            MATCH_DASHBOARD_SQL,
+            "SELECT coalesce(nullif(vehicle_type, ''), 'Unknown') AS vehicle_type, count(*) AS match_count, "
+            + mean2.format(c="distance_km") + " AS avg_distance_km FROM m GROUP BY 1",
+        ),
+        "match_efficiency": _over(
+            MATCH_DASHBOARD_SQL,
+            "SELECT count(*) FILTER (WHERE k >= 1) AS at_least_1, count(*) FILTER (WHERE k >= 2) AS at_least_2,"
+            " count(*) FILTER (WHERE k >= 3) AS at_least_3, count(*) FILTER (WHERE k = 0) AS no_match"
+            " FROM (SELECT i.rider_id, count(m.rider_id) AS k FROM (SELECT DISTINCT rider_id FROM riders"
+            " WHERE rider_id IS NOT NULL) i LEFT JOIN m ON m.rider_id = i.rider_id GROUP BY i.rider_id)",
+        ),
+    }
