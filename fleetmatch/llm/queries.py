@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmatch.llm.near_duplicates import near_duplicates
+from fleetmatch.llm.neighbours import nearest
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word shingles, similarity of 0.85 or more."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth vector by id, each searched among all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
