@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetmatch.llm import bpe, secrets, warc
 from fleetmatch.llm.near_duplicates import near_duplicates
 from fleetmatch.llm.neighbours import nearest
+from fleetmatch.session import scratch_dir
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +23,30 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors to every hundredth vector by id, each searched among all others."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to compressed web archives and lists the records found in them."""
+    files = warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), scratch_dir(spark, "web-archive"))
+    return warc.read_archives(files, payloads=False).drop("payload", "url")
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents, and the text they decode to, as digests.
+
+    The tokenizer is word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    ids = bpe.encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), tokenizer)
+    ids = ids.select("doc_id", bpe.n_tokens().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    texts = bpe.decode_ids(ids, tokenizer)
+    return texts.withColumn("decoded_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents: counts by kind, a digest of those that stand there plainly, and a list of all."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    found = secrets.find_secrets(docs)
+    count = lambda kind: F.size(F.filter("plain_secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(secrets.listed("plain_secrets").cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, secrets.KINDS), digest, secrets.listed("secrets").alias("spans"))
