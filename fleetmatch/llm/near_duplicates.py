@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmatch.llm.components import components
@@ -33,6 +33,7 @@ PAIR_LIMIT = 100
 BLOCK_SETS = 1_000
 BLOCK_TOKENS = 500_000
 FURTHER_ORDERS = (2, 3)
+BITMAP_BITS = 1 << 24
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -48,29 +49,21 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
     sets = stored(
-        docs.mapInArrow(_sets(words, percent, common), "doc_id long, n_shingles long, set_key long, prefix array<long>"),
+        docs.mapInArrow(_sets(words, percent, common), "doc_id long, n_shingles long, set_key long, prefix array<long>, filters binary"),
         "shingle-sets",
     )
     known = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     one = known.groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
     index = one.select("set_key", "n", F.explode("prefix").alias("token"))
-    held = index.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = stored(index.join(held, "token"), "shared-prefixes")
-
-    pairs = stored(_pairs(shared.where(F.col("holders") <= PAIR_LIMIT), percent), "candidate-pairs")
+    holders = F.count("*").over(Window.partitionBy("token"))
+    shared = stored(index.withColumn("holders", holders).where("holders > 1"), "shared-prefixes")
     crowded = shared.where(F.col("holders") > PAIR_LIMIT).drop("holders")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).union(crowded.select("set_key")).distinct()
-    spokesmen = known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_key", "left_semi")
-    tokens = stored(
-        docs.join(spokesmen.select("doc_id"), "doc_id", "left_semi")
-        .mapInArrow(_tokens(words, percent, common), "set_key long, filters binary, tokens binary")
-        .dropDuplicates(["set_key"]),
-        "candidate-sets",
-    )
-    for column, test in (("filters", _share_prefixes), ("tokens", _linked(percent))):
-        for side in ("a", "b"):
-            pairs = pairs.join(tokens.select(F.col("set_key").alias(side), F.col(column).alias(f"of_{side}")), side)
-        pairs = pairs.mapInArrow(test, "a long, b long")
+
+    pairs = _pairs(shared.where(F.col("holders") <= PAIR_LIMIT), percent)
+    filters = known.select("set_key", "filters").dropDuplicates(["set_key"])
+    pairs = stored(_tested(pairs, filters, _share_prefixes), "candidate-pairs")
+    tokens = _sets_again(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_key")).union(crowded.select("set_key")), words)
+    pairs = _tested(pairs, tokens, _linked(percent))
     links = pairs.union(_crowded_links(crowded, tokens, percent))
 
     roots = components(links).withColumnRenamed("node", "set_key")
@@ -146,18 +139,31 @@ def _key(tokens: np.ndarray) -> int:
 
 
 def _sets(words: int, percent: int, common):
+    """Size, key and first prefix of each set, and its prefixes under the further orders in 32-bit form.
+
+    Equal tokens stay equal when shortened, so a shortened prefix never hides a shared token.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, prefixes, filters = [], [], [], []
             for tokens in shingle_sets(batch.column("text"), words):
                 sizes.append(len(tokens))
                 keys.append(_key(tokens))
-                prefixes.append(_prefix(tokens, common.value, 1, percent) if len(tokens) else tokens)
+                orders = [_prefix(tokens, common.value, k, percent) if len(tokens) else tokens for k in (1, *FURTHER_ORDERS)]
+                prefixes.append(orders[0])
+                filters.append(np.concatenate(orders[1:]).astype(np.uint32).tobytes())
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             flat = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, flat)],
-                ["doc_id", "n_shingles", "set_key", "prefix"],
+                [
+                    batch.column("doc_id"),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(keys, pa.int64()),
+                    pa.ListArray.from_arrays(ends, flat),
+                    pa.array(filters, pa.binary()),
+                ],
+                ["doc_id", "n_shingles", "set_key", "prefix", "filters"],
             )
 
     return run
@@ -170,27 +176,40 @@ def _pairs(shared: DataFrame, percent: int) -> DataFrame:
     return a.join(b, "token").where((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
 
 
-def _tokens(words: int, percent: int, common):
-    """Full sets of candidate documents, and their prefixes under the further orders in 32-bit form.
+def _tested(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
+    """The pairs that pass a test on what the second column of sets holds for both."""
+    key, column = sets.columns
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col(key).alias(side), F.col(column).alias(f"of_{side}")), side)
+    return pairs.mapInArrow(test, "a long, b long")
 
-    Equal tokens stay equal when shortened, so a shortened prefix never hides a shared token.
+
+def _sets_again(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """Full shingle sets of the wanted keys, hashed anew from the texts instead of being kept for all documents.
+
+    A bitmap of fixed size says which sets may be wanted, so the texts themselves are never shuffled. Sets it lets
+    through without need cost space but match no pair.
     """
+    slot = 32_768  # bits in one value of bitmap_construct_agg
+    bit = wanted.select(F.pmod("set_key", F.lit(BITMAP_BITS)).alias("bit"))
+    parts = bit.groupBy(F.floor(F.col("bit") / slot)).agg(F.bitmap_construct_agg(F.col("bit") % slot))
+    bitmap = np.zeros((BITMAP_BITS // slot, slot // 8), np.uint8)
+    for place, bits in parts.collect():
+        bitmap[place] = np.frombuffer(bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(shared.value, bitorder="little")
         for batch in batches:
-            keys, filters, sets = [], [], []
+            keys, sets = [], []
             for tokens in shingle_sets(batch.column("text"), words):
-                if len(tokens):
-                    keys.append(_key(tokens))
+                if len(tokens) and bits[(key := _key(tokens)) % BITMAP_BITS]:
+                    keys.append(key)
                     sets.append(tokens.tobytes())
-                    parts = [_prefix(tokens, common.value, k, percent).astype(np.uint32) for k in FURTHER_ORDERS]
-                    filters.append(np.concatenate(parts).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(filters, pa.binary()), pa.array(sets, pa.binary())],
-                ["set_key", "filters", "tokens"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], ["set_key", "tokens"])
 
-    return run
+    found = docs.where("doc_id IS NOT NULL").select("text").mapInArrow(run, "set_key long, tokens binary")
+    return stored(found.dropDuplicates(["set_key"]), "candidate-sets")
 
 
 def _kept(batch: pa.RecordBatch, test) -> pa.RecordBatch:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 20
+GROUP_BYTES = 4 << 20
 SPACES = b"\x09\x0a\x0b\x0c\x0d\x20"
 
 _BASE = 0x9E3779B97F4A7C15
@@ -106,6 +107,14 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     A text with fewer words has one shingle, its whole sequence; one without words has none.
     """
     data, offsets = text_bytes(texts)
+    row = 0
+    while row < len(offsets) - 1:
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + GROUP_BYTES)) - 1)
+        yield from _sets_of_rows(data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row], words)
+        row = stop
+
+
+def _sets_of_rows(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
     hashes, at = hashed_words(data, offsets)
     runs = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for k in range(words):
