@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmatch.llm.components import components
+from fleetmatch.llm.frequent import most_frequent
 from fleetmatch.llm.shingles import mix, shingle_sets
 from fleetmatch.llm.storage import stored
 
@@ -107,13 +108,7 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
     counts = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     counts = stored(counts.where(F.col("n") >= COMMON_LEAST), "common-shingles")
-    least, total = COMMON_LEAST, 0
-    for power, n in sorted(counts.groupBy(F.floor(F.log2("n")).alias("p")).count().collect(), reverse=True):
-        total += n
-        if total > COMMON_MOST:
-            least = 2 ** (power + 1)
-            break
-    chosen = counts.where(F.col("n") >= least).select("token").toArrow().column(0)
+    chosen = most_frequent(counts.withColumnRenamed("token", "key"), COMMON_MOST).column("key")
     return np.sort(np.array(chosen, np.int64).view(np.uint64))
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmatch.llm import bpe, secrets, warc
+from fleetmatch.llm.markov import score_texts
 from fleetmatch.llm.near_duplicates import near_duplicates
 from fleetmatch.llm.neighbours import nearest
+from fleetmatch.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
 from fleetmatch.session import scratch_dir
 
 
@@ -50,3 +52,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("plain_secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     digest = F.sha2(secrets.listed("plain_secrets").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, secrets.KINDS), digest, secrets.listed("secrets").alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of all documents by a hidden Markov model that learns from six sevenths of them."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return score_texts(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learnt from the labels of two thirds of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = score_toxicity(docs, learn_toxicity(docs, labels))
+    predicted = (F.col("toxicity") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"))

@@ -71,20 +71,23 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each row the index of its first word (plus the end)."""
+def hashed_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SPACE, head: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each row the index of its first word (plus the end).
+
+    gaps tells for each byte value whether it separates words. With head, only so many bytes of each word count.
+    """
     hashes, starts = [], []
     firsts = np.zeros(len(data) + 1, bool)
     firsts[offsets] = True
     at = 0
     while at < len(data):
         end = min(at + PIECE_BYTES, len(data))
-        while end < len(data) and not (_IS_SPACE[data[end]] or firsts[end]):
-            step = np.flatnonzero(_IS_SPACE[data[end : end + PIECE_BYTES]] | firsts[end : min(end + PIECE_BYTES, len(data))])
+        while end < len(data) and not (gaps[data[end]] or firsts[end]):
+            step = np.flatnonzero(gaps[data[end : end + PIECE_BYTES]] | firsts[end : min(end + PIECE_BYTES, len(data))])
             end = end + int(step[0]) if len(step) else min(end + PIECE_BYTES, len(data))
         piece = data[at:end]
         gap = np.ones(len(piece) + 1, bool)
-        gap[:-1] = _IS_SPACE[piece]
+        gap[:-1] = gaps[piece]
         begins = ~gap[:-1]
         begins[1:] &= gap[:-2] | firsts[at + 1 : end]
         ends = ~gap[:-1]
@@ -93,7 +96,8 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         up, down = _POWERS.upto(len(piece) + 1)
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(_VALUES[piece] * up[:-1], out=total[1:])
-        hashes.append(mix((total[last] - total[first]) * down[first]))
+        stop = np.minimum(last, first + head) if head else last
+        hashes.append(mix((total[stop] - total[first]) * down[first]))
         starts.append(first + at)
         at = end
     if not hashes:
