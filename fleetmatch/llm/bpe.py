@@ -9,21 +9,23 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 PIECE_CHARS = 1 << 20
 BATCH_BYTES = 4 << 20
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+SHORT_WORD = 64
 # Beyond these, libraries differ in the Unicode version that tells letters from other characters.
-UNCOMMON = regex.compile(r"[^\x00-\x1b\x20-\x7e\xa0-\u024f\u2010-\u2027\u20ac]")
+COMMON = [chr(c) for a, b in ((0, 0x1B), (0x20, 0x7E), (0xA0, 0x24F), (0x2010, 0x2027), (0x20AC, 0x20AC)) for c in range(a, b + 1)]
+UNCOMMON = re.compile(f"[^{re.escape(''.join(COMMON))}]")
 
 
 def _byte_letters() -> list[str]:
@@ -46,8 +48,12 @@ class WordBpe:
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.added).items()}
         self.longest = max(map(len, self.ids))
-        self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
+        rule = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        lower = sorted(set("".join(COMMON).lower()))
+        for kind in "LN":
+            rule = rule.replace(f"\\p{{{kind}}}", "".join(c for c in lower if unicodedata.category(c)[0] == kind))
+        self.split = re.compile(rule)
+        self.special = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         self.letters = _byte_letters()
         self.bytes = {c: b for b, c in enumerate(self.letters)}
         self.rules = Tokenizer.from_str(source)
@@ -56,6 +62,8 @@ class WordBpe:
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Joins the neighbouring symbols of the lowest rank, leftmost first, until none can be joined."""
+        if len(symbols) <= SHORT_WORD:
+            return self._merged_short(symbols)
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         queue = [(self.ranks[p], k, p) for k, p in enumerate(zip(symbols, symbols[1:], strict=False)) if p in self.ranks]
         heapq.heapify(queue)
@@ -74,6 +82,20 @@ class WordBpe:
                     heapq.heappush(queue, (self.ranks[p], x, p))
         return [s for s in symbols if s]
 
+    def _merged_short(self, symbols: list[str]) -> list[str]:
+        """The same without a queue, which few symbols do not need."""
+        rank, none = self.ranks.get, len(self.ranks)
+        ranks = [rank(p, none) for p in zip(symbols, symbols[1:], strict=False)]
+        while ranks and (least := min(ranks)) < none:
+            k = ranks.index(least)
+            symbols[k : k + 2] = [symbols[k] + symbols[k + 1]]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rank((symbols[k - 1], symbols[k]), none)
+            if k < len(ranks):
+                ranks[k] = rank((symbols[k], symbols[k + 1]), none)
+        return symbols
+
     def _symbols(self, text: str) -> list[str]:
         if text.endswith(self.end) and len(text) > len(self.end):
             body = text[: -len(self.end)]
@@ -128,28 +150,41 @@ class WordBpe:
     def _pieces(self, text: str) -> Iterator[str]:
         """Cuts a long text before ASCII words, where no character is composed with the one before."""
         at = 0
-        while len(text) - at > PIECE_CHARS and (cut := regex.compile(r"[ \n](?=[0-9A-Za-z])").search(text, at + PIECE_CHARS)):
+        while len(text) - at > PIECE_CHARS and (cut := re.compile(r"[ \n](?=[0-9A-Za-z])").search(text, at + PIECE_CHARS)):
             yield text[at : cut.end()]
             at = cut.end()
         yield text[at:]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterator[str]) -> Iterator[bytes]:
         """The ids of each text as packed little-endian 32-bit numbers."""
+        group, size = [], 0
         for text in texts:
-            out = []
+            group.append([])
             for piece in self._pieces(text):
-                for k, part in enumerate(self.special.split(piece) if self.special else [piece]):
-                    if k % 2:
-                        out.append(np.array([self.added[part]], "<u4").tobytes())
-                        continue
-                    words = self._words(part)
-                    if new := [*(set(words) - self.words.keys())]:
-                        if len(self.words) > KNOWN_WORDS:
-                            self.words.clear()
-                            new = [*set(words)]
-                        self.learn(new)
-                    out.append(b"".join([self.words[w] for w in words]))
-            yield b"".join(out)
+                parts = self.special.split(piece) if self.special else [piece]
+                group[-1] += [part if k % 2 else self._words(part) for k, part in enumerate(parts)]
+                size += len(piece)
+                if size > PIECE_CHARS:
+                    self._encode_parts(group)
+                    yield from map(b"".join, group[:-1])
+                    group, size = group[-1:], 0
+        self._encode_parts(group)
+        yield from map(b"".join, group)
+
+    def _encode_parts(self, group: list[list]) -> None:
+        """Replaces each list of words, and each added token, by its packed ids."""
+        words = set().union(*(part for parts in group for part in parts if isinstance(part, list)))
+        if len(self.words) > KNOWN_WORDS:
+            self.words.clear()
+            self.pairs.clear()
+        if new := [w for w in words if w not in self.words]:
+            self.learn(new)
+        for parts in group:
+            for k, part in enumerate(parts):
+                if isinstance(part, list):
+                    parts[k] = b"".join([self.words[w] for w in part])
+                elif isinstance(part, str):
+                    parts[k] = np.array([self.added[part]], "<u4").tobytes()
 
     def decode(self, ids: bytes) -> str:
         """Tokens joined by spaces, added ones included."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmatch.llm import bpe, secrets, warc
+from fleetmatch.llm.decontamination import find_leaks
 from fleetmatch.llm.markov import score_texts
 from fleetmatch.llm.near_duplicates import near_duplicates
 from fleetmatch.llm.neighbours import nearest
@@ -68,3 +69,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs, learn_toxicity(docs, labels))
     predicted = (F.col("toxicity") >= THRESHOLD).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers, names and units."""
+    return find_leaks(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -22,7 +22,7 @@ FIT_ROWS = 20_000
 HEADS = (4, 5, 6)
 CANDIDATES = 20_000
 LEAST_TOXIC = 10
-LEAST_RATIO = 5.0
+LEAST_RATIO = 2.5
 FACTORS = 4
 STEPS = 400
 THRESHOLD = 0.7
