@@ -45,7 +45,7 @@ MAX_BROADCAST_LIST_ROWS = 100_000
 def ready_drivers(drivers: DataFrame, prof: P.ScoringProfile, group: list[str] | None = None) -> DataFrame:
     """Available, matchable drivers (exact repeats once) with the driver-only scoring terms.
 
-    ``_dkey`` hashes the whole row; with ``driver_id`` it identifies a row, so
+    ``_dkey`` hashes the whole row as uploaded; with ``driver_id`` it identifies a row, so
     pairs can carry two numbers instead of every descriptive column.
     """
     group = list(group or [])
@@ -55,7 +55,7 @@ def ready_drivers(drivers: DataFrame, prof: P.ScoringProfile, group: list[str] |
     return d.select(
         *group,
         "driver_id",
-        F.xxhash64(*[F.col(c) for c in ["driver_id"] + DRIVER_DETAILS]).alias("_dkey"),
+        F.col("row_id").alias("_dkey"),
         *DRIVER_DETAILS,
         "driver_lat",
         "driver_lon",
@@ -73,7 +73,7 @@ def ready_riders(riders: DataFrame, prof: P.ScoringProfile, group: list[str] | N
     return r.select(
         *group,
         "rider_id",
-        F.xxhash64(*[F.col(c) for c in ["rider_id"] + RIDER_DETAILS]).alias("_rkey"),
+        F.col("row_id").alias("_rkey"),
         *RIDER_DETAILS,
         "rider_lat",
         "rider_lon",
@@ -245,7 +245,7 @@ class Matcher:
         prof = self.prof
         t_max = t_weight if t_weight is not None else max([w for _, w in prof.traffic_weights] + [prof.traffic_default])
         u = F.col("urgency_weight")
-        v_max = F.when(F.col("_pkey").isNotNull(), F.lit(float(prof.vehicle_bonus))).otherwise(F.lit(0.0))
+        v_max = F.when(F.col("_pkey").isNotNull(), F.lit(max(0.0, float(prof.vehicle_bonus)))).otherwise(F.lit(0.0))
         x = (F.col("_floor") - F.lit(0.01)) / (F.lit(float(t_max)) * u) - v_max - F.lit(self._rating_cap())
         pts, z = float(prof.max_distance_points), float(prof.zero_points_km)
         if pts <= 0:

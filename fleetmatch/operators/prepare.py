@@ -61,15 +61,22 @@ def prepare_riders(riders: DataFrame) -> DataFrame:
     )
 
 
+def row_identity(df: DataFrame) -> Column:
+    """Hash of a whole row as it came in; a NULL differs from every value and from a NULL elsewhere."""
+    return F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns))
+
+
 def match_ready_drivers(
     drivers: DataFrame, availability: str | None = None, defaults: bool = False, keep: list[str] | None = None
 ) -> DataFrame:
     """Drivers that can be matched: non-NULL id, valid point, exact repeats once, optionally available only.
 
-    Output columns: the input columns plus ``lat`` and ``lon``.
+    Output columns: the input columns plus ``lat``, ``lon`` and ``row_id``, which tells rows apart even
+    where defaults make them equal.
     """
     d = drivers.select(*(keep or []), *DRIVER_COLUMNS).where(F.col("driver_id").isNotNull() & is_valid_point("location"))
     d = d.dropDuplicates()
+    d = d.withColumn("row_id", row_identity(d))
     if defaults:
         d = driver_defaults(d)
     if availability is not None:
@@ -82,11 +89,12 @@ def match_ready_riders(
 ) -> DataFrame:
     """Riders that can be matched: non-NULL id, valid point, exact repeats once (unless ``distinct`` is off).
 
-    Output columns: the input columns plus ``rider_lat`` and ``rider_lon``.
+    Output columns: the input columns plus ``rider_lat``, ``rider_lon`` and ``row_id``, as for drivers.
     """
     r = riders.select(*(keep or []), *RIDER_COLUMNS).where(F.col("rider_id").isNotNull() & is_valid_point("location"))
     if distinct:
         r = r.dropDuplicates()
+    r = r.withColumn("row_id", row_identity(r))
     if defaults:
         r = rider_defaults(r)
     return r.withColumn("rider_lat", latitude("location")).withColumn("rider_lon", longitude("location"))

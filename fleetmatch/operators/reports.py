@@ -265,9 +265,25 @@ def matches_by_rider(service: DataFrame) -> DataFrame:
     return nested_matches(service, ["rider_id", "rider_location", "preferred_vehicle", "urgency"])
 
 
+def _four_decimals(x: Column) -> Column:
+    """A coordinate with 4 decimals, rounded half up on its exact binary value.
+
+    Two steps of 45 bits turn it into an integer without loss, so the rest is integer arithmetic.
+    """
+    step, big = float(2**45), lambda c: c.cast("decimal(18,0)")
+    high = F.abs(x) * F.lit(step)
+    low = (high - F.floor(high)) * F.lit(step)
+    units = big(F.floor(high)) * big(F.lit(2**45)) + big(F.floor(low))
+    half = big(F.lit(2**45)) * big(F.lit(2**44))
+    doubled = big(F.lit(2**45)) * big(F.lit(2**45))
+    scaled = F.call_function("div", units * F.lit(10_000) + half, doubled)
+    whole, rest = F.call_function("div", scaled, F.lit(10_000)).cast("string"), F.lpad((scaled % F.lit(10_000)).cast("string"), 4, "0")
+    return F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), whole, F.lit("."), rest)
+
+
 def location_text(location: Column) -> Column:
     """'[lat, lon]' with 4 decimals rounded half up on the exact value; NULL for an invalid point."""
-    txt = F.format_string("[%.4f, %.4f]", latitude(location), longitude(location))
+    txt = F.concat(F.lit("["), _four_decimals(latitude(location)), F.lit(", "), _four_decimals(longitude(location)), F.lit("]"))
     return F.when(is_valid_point(location), txt)
 
 

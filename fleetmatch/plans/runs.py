@@ -72,10 +72,10 @@ def radius_job(spark: SparkSession, drivers: DataFrame, riders: DataFrame, outpu
     )
 
 
-def _cutoff_job(spark, drivers, riders, prof, name, output, single_file) -> RunResult:
+def _cutoff_job(spark, drivers, riders, prof, name, output) -> RunResult:
     path = _out(spark, name, output)
     m = batch_matches(drivers, riders, prof)
-    sinks.write_csv(m, path, single_file=single_file)
+    sinks.write_csv(m, path)
     back = sinks.read_csv(spark, path, BATCH_SCHEMA)
     return RunResult(
         back,
@@ -90,13 +90,13 @@ def _cutoff_job(spark, drivers, riders, prof, name, output, single_file) -> RunR
 
 
 def lenient_job(spark, drivers, riders, output=None) -> RunResult:
-    """Lenient matching written as one CSV file, with averages, per-vehicle/zone and busiest drivers."""
-    return _cutoff_job(spark, drivers, riders, P.LENIENT, "lenient-run", output, single_file=True)
+    """Lenient matching written as CSV, with averages, per-vehicle/zone and busiest drivers."""
+    return _cutoff_job(spark, drivers, riders, P.LENIENT, "lenient-run", output)
 
 
 def substring_job(spark, drivers, riders, output=None) -> RunResult:
-    """Radius matching with substring traffic and urgency labels, written as one CSV file."""
-    return _cutoff_job(spark, drivers, riders, P.SUBSTRING, "substring-run", output, single_file=True)
+    """Radius matching with substring traffic and urgency labels, written as CSV."""
+    return _cutoff_job(spark, drivers, riders, P.SUBSTRING, "substring-run", output)
 
 
 def classic_job(spark, drivers, riders, output=None) -> RunResult:
@@ -158,7 +158,7 @@ def radius_match_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lenient_match_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch job with the lenient rules, written as one CSV file."""
+    """Batch job with the lenient rules, written as CSV."""
     return lenient_job(spark, read_drivers(spark, data_dir), read_riders(spark, data_dir)).matches
 
 
@@ -168,7 +168,7 @@ def udf_match_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_match_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch job: 50 km matching with substring traffic and urgency labels, written as one CSV."""
+    """Batch job: 50 km matching with substring traffic and urgency labels, written as CSV."""
     return substring_job(spark, read_drivers(spark, data_dir), read_riders(spark, data_dir)).matches
 
 
