@@ -25,7 +25,7 @@ from fleetmatch.llm.storage import stored
 
 DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
-TRAIN_BYTES = 4 << 20
+TRAIN_BYTES = 1 << 20
 LEVEL = 3
 READ_BYTES = 64 << 10
 BATCH_BYTES = 4 << 20
