@@ -93,8 +93,9 @@ def fit_machine(terms: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray) -
 
     # Texts without any kept term are all alike: two weighted rows stand for them.
     full, rows = np.unique(rows, return_inverse=True)
-    x = np.zeros((len(full) + 2, len(kept)))
-    x[rows, columns] = 1
+    size = len(full) + 2
+    by_row = lambda values: np.bincount(rows, values, size)
+    by_term = lambda values: np.bincount(columns, values, len(kept))
     y = np.concatenate([toxic[full], [0, 1]]).astype(float)
     rest = np.bincount(np.delete(toxic, full), minlength=2)
     weight = np.concatenate([np.ones(len(full)), rest + 0.5]) / (len(toxic) + 1)
@@ -104,10 +105,13 @@ def fit_machine(terms: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray) -
     means, squares = [0.0] * 3, [0.0] * 3
     for step in range(1, STEPS + 1):
         base, w, v = state
-        xv = x @ v
-        out = base + x @ w + ((xv**2) - x @ v**2).sum(1) / 2
+        vectors = v[columns]
+        sums = np.stack([by_row(c) for c in vectors.T], axis=1)
+        out = base + by_row(w[columns]) + ((sums**2).sum(1) - by_row((vectors**2).sum(1))) / 2
         error = weight * (1 / (1 + np.exp(-np.clip(out, -50, 50))) - y)
-        slopes = [error.sum(keepdims=True), x.T @ error + 1e-6 * w, x.T @ (error[:, None] * xv) - (x.T @ error)[:, None] * v + 1e-5 * v]
+        single = by_term(error[rows])
+        paired = np.stack([by_term(c) for c in (error[rows, None] * sums[rows]).T], axis=1)
+        slopes = [error.sum(keepdims=True), single + 1e-6 * w, paired - single[:, None] * v + 1e-5 * v]
         for k, slope in enumerate(slopes):
             means[k] = 0.9 * means[k] + 0.1 * slope
             squares[k] = 0.99 * squares[k] + 0.01 * slope**2
