@@ -60,6 +60,9 @@ def scored_distance(d: Column, prof: ScoringProfile) -> Column:
 
 def distance_points(d: Column, prof: ScoringProfile) -> Column:
     pts = F.lit(float(prof.max_distance_points))
+    if prof.zero_points_km == 0:
+        # Only drivers at the rider's own point can match a radius of 0; they earn all points.
+        return F.when(d == F.lit(0.0), pts).otherwise(F.lit(0.0))
     z = F.lit(float(prof.zero_points_km))
     if prof.distance_rule == P.DISTANCE_LINEAR:
         return pts - d / z * pts

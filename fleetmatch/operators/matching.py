@@ -148,7 +148,12 @@ def far_candidates(
         n,
     )
     # Any driver: best N per urgency weight without the bonus.
-    overall = _top_per(fleet.withColumn("_f", _floor_score(F.lit(0.0), prof)), group + ["urgency_weight"], "_f", n)
+    plain, kept = _floor_score(F.lit(0.0), prof), n
+    if prof.vehicle_bonus < 0:
+        # A rider's preferred label may fall behind all others. At most N drivers of each label in a list of 2N leave
+        # N of other labels, whichever label that is.
+        fleet, kept = _top_per(fleet.withColumn("_f", plain), group + ["_vkey", "urgency_weight"], "_f", n), 2 * n
+    overall = _top_per(fleet.withColumn("_f", plain), group + ["urgency_weight"], "_f", kept)
 
     salts = _salt_count(riders)
     r = riders.withColumn("_salt", F.pmod(F.xxhash64("rider_id", "_rkey"), F.lit(salts)))
@@ -160,8 +165,8 @@ def far_candidates(
         "_vkey", F.col("_pkey")
     )
 
-    # ``overall`` holds at most n rows per urgency weight, so its size is bounded by the profile.
-    if not group and n * len(u_values) <= MAX_BROADCAST_LIST_ROWS:
+    # ``overall`` holds at most ``kept`` rows per urgency weight, so its size is bounded by the profile.
+    if not group and kept * len(u_values) <= MAX_BROADCAST_LIST_ROWS:
         rest = r.join(F.broadcast(overall), "urgency_weight")
     else:
         spread = overall.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -41,6 +41,8 @@ _ROW_STRIDE = 1 << 24
 DEFAULT_PAIRS_PER_TASK = 500_000
 BUCKETS_PER_PARTITION = 4
 PAIRS_PER_TASK_CONF = "fleetmatch.join.pairsPerTask"
+# Smallest cell height in degrees (about 100 m), which a search radius near 0 would undercut.
+LEAST_CELL_DEG = 0.001
 # Grid cells per search radius: smaller cells copy each circle to more cells but test fewer far pairs.
 CELLS_PER_RADIUS = 3
 
@@ -56,7 +58,7 @@ class Grid:
         self.angle_deg = math.degrees(self.angle)
         if cell_deg is None:
             cell_deg = max(self.angle_deg / CELLS_PER_RADIUS, 0.01)
-        self.rows = max(1, math.ceil(180.0 / min(float(cell_deg), 180.0)))
+        self.rows = max(1, math.ceil(180.0 / min(max(float(cell_deg), LEAST_CELL_DEG), 180.0)))
         self.cell_deg = 180.0 / self.rows
         self.equator_cells = 2 * self.rows
 

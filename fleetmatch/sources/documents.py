@@ -5,7 +5,8 @@ document per row, so nothing passes through the driver and the work spreads
 over the documents. Two details of the parser decide the design:
 
 * it ignores content after the first value, so "exactly one JSON value" is
-  tested by parsing ``[`` + body + ``,0]`` and requiring exactly two elements;
+  tested by parsing ``[`` + body + ``,0]`` and requiring exactly two elements.
+  A body that closes the bracket itself does not parse inside ``{"v":`` and ``}``;
 * it casts between types on extraction ("7" reads as 7), so every field is
   typed by its variant schema first: a value of the wrong JSON type is NULL.
 """
@@ -26,18 +27,25 @@ DRIVER_FIELDS = [
     ("traffic_zone", "string"),
 ]
 RIDER_FIELDS = [("rider_id", "bigint"), ("location", "point"), ("preferred_vehicle", "string"), ("urgency", "string")]
+MAX_BODY_BYTES = 128 * 1024 * 1024
 BOM = "﻿"
 
 
 def single_value(body: Column) -> Column:
-    """The body's one JSON value as VARIANT; NULL when it is not exactly one value (or has a BOM)."""
+    """The body's one JSON value as VARIANT; NULL when it is not exactly one value (or has a BOM).
+
+    A VARIANT cannot hold a body of MAX_BODY_BYTES or more. Such a body raises an error, since it may be valid.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
     one = (
         F.try_variant_get(wrapped, "$[2]", "variant").isNull()
         & F.coalesce(F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0), F.lit(False))
         & ~body.startswith(BOM)
+        & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
     )
-    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+    too_long = F.octet_length(body) >= F.lit(MAX_BODY_BYTES)
+    error = F.raise_error(F.lit(f"an uploaded body of {MAX_BODY_BYTES} bytes or more cannot be parsed: split the upload"))
+    return F.when(too_long, error.cast("variant")).when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def vtype(v: Column) -> Column:

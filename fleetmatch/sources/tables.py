@@ -107,6 +107,8 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded documents. Records in them may repeat a key; this sets the session to keep its last value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, data_dir, "upload_documents")
 
 

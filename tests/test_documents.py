@@ -1,6 +1,9 @@
 """Parsing of uploaded documents on bodies built here (made up for the test, including broken ones)."""
 
+import pytest
+
 from fleetmatch.sources import documents as D
+from fleetmatch.sources.tables import read_documents
 
 DOC_SCHEMA = "doc_id bigint, uploaded_at timestamp, kind string, file_name string, body string"
 
@@ -60,3 +63,21 @@ def test_record_checks(spark):
         ("missing_id", None), ("bad_location", "bad_location"), ("bad_coordinates", None),
         ("missing_vehicle_type", None), ("missing_id", "missing_id"), ("missing_id", "missing_id"), (None, None),
     ]
+
+
+def test_repeated_keys_and_early_brackets(spark, tmp_path):
+    rows = [
+        (1, "drivers", "d.json", '[{"driver_id": 1, "driver_id": 2}, {"driver_id": 3}]'),
+        (2, "drivers", "d.json", "[1],0]"),
+        (3, "drivers", "d.json", '[1}, {"a": 0]'),
+    ]
+    docs(spark, rows).write.parquet(f"{tmp_path}/upload_documents.parquet")
+    uploads = read_documents(spark, str(tmp_path))
+    assert {r.doc_id: r.verdict for r in D.document_verdicts(uploads).collect()} == {1: "ok", 2: "malformed", 3: "malformed"}
+    assert sorted((r.doc_id, r.driver_id) for r in D.scan_driver_arrays(uploads).collect()) == [(1, 2), (1, 3)]
+
+
+def test_bodies_too_long_to_parse_raise(spark, monkeypatch):
+    monkeypatch.setattr(D, "MAX_BODY_BYTES", 30)
+    with pytest.raises(Exception, match="split the upload"):
+        D.document_verdicts(docs(spark, [(1, "drivers", "d.json", "[" + "1," * 20 + "1]")])).collect()
