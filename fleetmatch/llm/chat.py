@@ -58,7 +58,9 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
         step = jumps.select(F.col("tree_id").alias("t"), F.col("message_id").alias("m"), "parent_id")
         match = F.col("tree_id").eqNullSafe(F.col("t"))
         further = paths.join(step, match & (F.col("message_id") == F.col("m")))
-        paths = paths.union(further.select("tree_id", "leaf_id", "parent_id", F.col("distance") + length))
+        further = further.select("tree_id", "leaf_id", F.col("parent_id").alias("message_id"), (F.col("distance") + length).alias("distance"))
+        # Stored, since each round reads all earlier ones: their plans would double in size every time.
+        paths = paths.union(stored(further, "reply-paths"))
         jumps = stored(
             jumps.withColumnRenamed("parent_id", "via").join(step, match & (F.col("via") == F.col("m"))).select("tree_id", "message_id", "parent_id"),
             "reply-jumps",
