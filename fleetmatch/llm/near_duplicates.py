@@ -93,8 +93,12 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
         block, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(block), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["token", "n"])
+            tokens = np.concatenate(block)
+            block.clear()
+            tokens.sort()
+            # Few tokens repeat, so only the second and later ones of each are counted.
+            found, n = np.unique(tokens[1:][tokens[1:] == tokens[:-1]], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n + 1)], ["token", "n"])
 
         for batch in batches:
             for tokens in shingle_sets(batch.column(0), words):
@@ -102,7 +106,7 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
                 size += len(tokens)
                 if size >= COUNT_BLOCK:
                     yield flush()
-                    block, size = [], 0
+                    size = 0
         if block:
             yield flush()
 
