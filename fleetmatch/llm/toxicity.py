@@ -75,21 +75,22 @@ class FactorizationMachine:
 
 
 def fit_machine(terms: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:
-    """Fits the machine to texts given as arrays of indexes into terms, by gradient steps over all of them.
+    """Fits the machine to texts given as arrays of distinct indexes into terms, by gradient steps over all of them.
 
     Keeps only terms that at least LEAST_TOXIC toxic texts hold, and LEAST_RATIO times as large a share of the toxic
     texts as of the others.
     """
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    columns = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64)
-    bad = np.bincount(columns[toxic[rows] == 1], minlength=len(terms))
-    good = np.bincount(columns[toxic[rows] == 0], minlength=len(terms))
+    texts = [t.astype(np.int32, copy=False) for t in texts]
+    good, bad = counts = np.zeros((2, len(terms)), np.int64)
+    for text, mark in zip(texts, toxic.tolist(), strict=True):
+        counts[mark][text] += 1
     share = (bad / max(1, toxic.sum())) / ((good + 0.5) / max(1, len(toxic) - toxic.sum()))
     kept = np.flatnonzero((bad >= LEAST_TOXIC) & (share >= LEAST_RATIO))
     place = np.full(len(terms), -1)
     place[kept] = np.arange(len(kept))
-    hit = place[columns] >= 0
-    rows, columns = rows[hit], place[columns[hit]]
+    held = [found[found >= 0] for found in (place[t] for t in texts)]
+    rows = np.repeat(np.arange(len(held)), [len(h) for h in held])
+    columns = np.concatenate([*held, np.zeros(0, np.int64)])
 
     # Texts without any kept term are all alike: two weighted rows stand for them.
     full, rows = np.unique(rows, return_inverse=True)
