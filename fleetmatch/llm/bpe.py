@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 PIECE_CHARS = 1 << 20
 BATCH_BYTES = 4 << 20
-KNOWN_WORDS = 1_000_000
+MOST_KNOWN = 400_000
 SHORT_WORD = 64
 # Beyond these, libraries differ in the Unicode version that tells letters from other characters.
 COMMON = [chr(c) for a, b in ((0, 0x1B), (0x20, 0x7E), (0xA0, 0x24F), (0x2010, 0x2027), (0x20AC, 0x20AC)) for c in range(a, b + 1)]
@@ -174,9 +174,9 @@ class WordBpe:
     def _encode_parts(self, group: list[list]) -> None:
         """Replaces each list of words, and each added token, by its packed ids."""
         words = set().union(*(part for parts in group for part in parts if isinstance(part, list)))
-        if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
-            self.pairs.clear()
+        for known in (self.words, self.pairs):
+            if len(known) > MOST_KNOWN:
+                known.clear()
         if new := [w for w in words if w not in self.words]:
             self.learn(new)
         for parts in group:
