@@ -151,7 +151,8 @@ def secret_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
     """
     order = lambda span: (span[1], (*KINDS, "opaque").index(span[0]), span[2])
     plain = sorted(plain_spans(text), key=order)
-    found, seen, work = set(plain), {text}, [Layer(text)]
+    # A text may be wrapped at several places, so a layer is known by its place too.
+    found, seen, work = set(plain), {(text, 0, len(text))}, [Layer(text)]
     while work:
         layer = work.pop()
         if layer.low is not None:
@@ -161,8 +162,8 @@ def secret_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
         for inner in (*new, *_packed(layer)):
             if isinstance(inner, tuple):
                 found.add(("opaque", *inner))
-            elif inner is not None and inner.text not in seen:
-                seen.add(inner.text)
+            elif inner is not None and (key := (inner.text, int(inner.low[0]), int(inner.high[-1]))) not in seen:
+                seen.add(key)
                 work.append(inner)
     return plain, sorted(found, key=order)
 

@@ -46,6 +46,17 @@ def test_wrapped_secrets_map_to_the_original():
     assert secrets.secret_spans("%2525252541 %25 \\u005cu0041")[1] == []
 
 
+def test_equal_wrapped_secrets_are_all_found():
+    for inner in (f"see {KEY} there", "password=hunter22x"):
+        for data in (inner.encode(), gzip.compress(inner.encode())):
+            wrapped = base64.b64encode(data).decode()
+            text = f"first: {wrapped}\nthen: {wrapped}\n{wrapped}\n"
+            starts = [m.start() for m in re.finditer(re.escape(wrapped), text)]
+            every = secrets.secret_spans(text)[1]
+            assert len(every) == 3
+            assert all(at <= start < end <= at + len(wrapped) for at, (_, start, end) in zip(starts, every, strict=True))
+
+
 def test_too_large_to_unpack(monkeypatch):
     monkeypatch.setattr(secrets, "UNPACKED_BYTES", 1000)
     packed = base64.b64encode(gzip.compress(b"a" * 5000)).decode()
