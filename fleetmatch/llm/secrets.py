@@ -8,11 +8,11 @@ all findings are reported as places in the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
+import codecs
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,10 @@ LEAST_VALUE = 6
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A line that goes on in words is prose.
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]++={0,2}+)(?![ \t]+\S)")
+# Encoders break lines after 60 characters or more.
+WRAPPED_AT = 60
 UNPACKED_BYTES = 32 << 20
 BATCH_ROWS = 500
 
@@ -93,21 +97,64 @@ def _escapes(run: str) -> str:
     return units.decode("utf-16-be", "replace")
 
 
-def unpacked(data: bytes) -> bytes | None:
-    """The content of gzip, zlib or bzip2 data; None if it is none of these. Raises OverflowError beyond UNPACKED_BYTES."""
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] << 8 | data[1]) % 31 == 0):
-        reader, args = zlib.decompressobj(wbits=47), (UNPACKED_BYTES + 1,)
-    elif data[:3] == b"BZh":
-        reader, args = bz2.BZ2Decompressor(), (UNPACKED_BYTES + 1,)
-    else:
-        return None
-    try:
-        out = reader.decompress(data, *args)
-    except (zlib.error, OSError):
-        return None
-    if len(out) > UNPACKED_BYTES:
-        raise OverflowError
-    return out
+def _lines(text: str, span: tuple[int, int]) -> Iterator[tuple[int, int]]:
+    """Places of a base64 run and of the lines that carry it on; one that is shorter than the line before is the last."""
+    size = 0
+    while True:
+        yield span
+        if span[1] - span[0] < size or text[span[1] - 1] == "=":
+            return
+        size = span[1] - span[0]
+        line = NEXT_LINE.match(text, span[1])
+        if line is None:
+            return
+        span = line.span(1)
+
+
+def _decoded(run: str) -> bytes:
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
+
+
+def _by_line(text: str, spans: Iterable[tuple[int, int]]) -> Iterator[tuple[tuple[int, int], bytes]]:
+    """The lines of a base64 run with the bytes that each completes."""
+    rest = ""
+    for start, end in spans:
+        run = rest + text[start:end].rstrip("=")
+        whole = len(run) - len(run) % 4
+        yield (start, end), _decoded(run[:whole])
+        rest = run[whole:]
+
+
+def unpacked(parts: Iterable[bytes], most: int) -> bytes | None:
+    """The content of gzip, zlib or bzip2 data; None if it is none of these. Raises OverflowError beyond most bytes.
+
+    Takes no more parts of the data than its content needs.
+    """
+    reader, out = None, []
+    for data in parts:
+        if reader is None:
+            if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] << 8 | data[1]) % 31 == 0):
+                reader = zlib.decompressobj(wbits=47)
+            elif data[:3] == b"BZh":
+                reader = bz2.BZ2Decompressor()
+            else:
+                return None
+        try:
+            out.append(reader.decompress(data, most + 1))
+        except (zlib.error, OSError):
+            break
+        most -= len(out[-1])
+        if most < 0:
+            raise OverflowError
+        if reader.eof:
+            break
+    return b"".join(out) or None
+
+
+def _printable(text: str) -> bool:
+    return all(c.isprintable() or c in "\t\r\n" for c in text)
 
 
 def _readable(data: bytes) -> str | None:
@@ -115,33 +162,63 @@ def _readable(data: bytes) -> str | None:
         text = data.decode()
     except UnicodeDecodeError:
         return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
+    return text if _printable(text) else None
 
 
-def _packed(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
-    """Layers held in base64 runs; a bare place stands for data that unpacks to more than UNPACKED_BYTES."""
-    for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        run = run[: len(run) - (len(run) % 4 == 1)]
+def _text_lines(text: str, span: tuple[int, int]) -> list[tuple[int, int]]:
+    """The lines from a base64 run on that hold one text together. Short lines are values of their own."""
+    found, reader = [], codecs.getincrementaldecoder("utf-8")()
+    for (start, end), data in _by_line(text, _lines(text, span)):
         try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-            inner = unpacked(data)
-        except binascii.Error:
+            if not _printable(reader.decode(data)):
+                break
+        except UnicodeDecodeError:
+            break
+        found.append((start, end))
+        if end - start < WRAPPED_AT:
+            break
+    return found
+
+
+def _encoded(layer: Layer, spans: list[tuple[int, int]]) -> Layer | None:
+    """The text that base64 lines hold, each character with its own place."""
+    text = _readable(_decoded("".join(layer.text[start:end] for start, end in spans)))
+    if not text:
+        return None
+    low, high = map(np.concatenate, zip(*(layer.places(*span) for span in spans), strict=True))
+    sizes = [len(c.encode()) for c in text]
+    ends = np.cumsum(sizes)
+    first, last = (ends - sizes) * 8 // 6, (ends * 8 - 1) // 6
+    return Layer(text, low[first], high[last])
+
+
+def _packed(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
+    """Layers held in base64 runs, also over several lines.
+
+    A bare place stands for data that unpacks to more than UNPACKED_BYTES, all its layers of packing taken together.
+    """
+    text, joined, used = layer.text, 0, 0
+    for m in BASE64.finditer(text):
+        if m.start() < used:
             continue
+        yield _encoded(layer, [m.span()])
+        if m.start() >= joined and m.end() - m.start() >= WRAPPED_AT and len(lines := _text_lines(text, m.span())) > 1:
+            joined = lines[-1][1]
+            yield _encoded(layer, lines)
+
+        taken, left = [], UNPACKED_BYTES
+        parts = (taken.append(span) or data for span, data in _by_line(text, _lines(text, m.span())))
+        try:
+            while (data := unpacked(parts, left)) is not None:
+                used = taken[-1][1]
+                left -= len(data)
+                inner = _readable(data)
+                if inner:
+                    yield Layer(inner, *(np.full(len(inner), b) for b in layer.place(m.start(), used)))
+                parts = [data]
         except OverflowError:
-            yield layer.place(*m.span())
-            continue
-        text = _readable(data if inner is None else inner)
-        if not text:
-            continue
-        if inner is None:
-            low, high = layer.places(*m.span())
-            sizes = [len(c.encode()) for c in text]
-            ends = np.cumsum(sizes)
-            first, last = (ends - sizes) * 8 // 6, (ends * 8 - 1) // 6
-            yield Layer(text, low[first], high[last])
-        else:
-            yield Layer(text, *(np.full(len(text), b) for b in layer.place(*m.span())))
+            *_, (_, used) = _lines(text, m.span())
+            yield layer.place(m.start(), used)
 
 
 def secret_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:

@@ -1,7 +1,9 @@
 import base64
+import bz2
 import gzip
 import random
 import re
+import zlib
 from urllib.parse import quote
 
 from pyspark.sql import functions as F
@@ -57,10 +59,30 @@ def test_equal_wrapped_secrets_are_all_found():
             assert all(at <= start < end <= at + len(wrapped) for at, (_, start, end) in zip(starts, every, strict=True))
 
 
+def test_packed_repeatedly_and_over_several_lines():
+    r = random.Random(5)
+    noise = " ".join(f"{r.getrandbits(40):x}é" for _ in range(60))
+    inner = f"{noise} {KEY} {noise}".encode()
+    for data in (gzip.compress(gzip.compress(inner)), bz2.compress(zlib.compress(gzip.compress(inner))), gzip.compress(inner), inner):
+        for wrapped in (base64.b64encode(data).decode(), base64.encodebytes(data).decode().strip()):
+            for end in ("\n", "\r\n  "):
+                whole = wrapped.replace("\n", end)
+                text = f"é before\n{whole}\nThanks\nand after"
+                (_, start, stop), = secrets.secret_spans(text)[1]
+                assert 9 <= start < stop <= 9 + len(whole)
+    # A key at every place of a line, so that some are cut by the line's end.
+    for at in range(80):
+        text = base64.encodebytes(b" " * at + KEY.encode() + b" " * 90).decode()
+        (_, start, stop), = secrets.secret_spans(text)[1]
+        assert KEY in base64.b64decode(text[start // 77 * 77 : (stop // 77 + 1) * 77]).decode()
+
+
 def test_too_large_to_unpack(monkeypatch):
     monkeypatch.setattr(secrets, "UNPACKED_BYTES", 1000)
     packed = base64.b64encode(gzip.compress(b"a" * 5000)).decode()
     assert secrets.secret_spans(packed)[1] == [("opaque", 0, len(packed))]
+    twice = base64.b64encode(gzip.compress(gzip.compress(b"a" * 990))).decode()
+    assert secrets.secret_spans(twice)[1] == [("opaque", 0, len(twice))]
 
 
 def test_masking_and_odd_rows(spark):
