@@ -23,3 +23,20 @@ def test_copies_and_other_values(spark):
     found = {r.doc_id: (r.item_id, r.changed) for r in find_leaks(a, b).collect()}
     assert found == {10: (1, False), 11: (1, True), 14: (1, False)}
     assert find_leaks(a.limit(0), b).collect() == [] == find_leaks(a, b.limit(0)).collect()
+
+
+def test_one_consistent_occurrence_is_enough(spark):
+    # Made-up questions whose phrases repeat with other values.
+    boxes = "the box holds 3 red balls in the hall and the box holds 5 red balls in the hall so count them all"
+    docs = [
+        (1, boxes),
+        (2, f"{boxes.replace('5', '3')[:70]} and so on. {boxes}"),
+        (3, boxes.replace("3", "8").replace("hall and", "hall today and")),
+        (4, ITEM.replace("Anna walks 5", "Boris walks 5") + " . " + ITEM),
+        (5, ITEM.replace("Anna walks 5", "Boris walks 5")),
+        (6, " and ".join([boxes] * 300)),
+    ]
+    a = spark.createDataFrame(docs, "doc_id long, text string")
+    b = spark.createDataFrame([(1, boxes), (2, ITEM)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed for r in find_leaks(a, b).collect()}
+    assert found == {(1, 1): False, (2, 1): False, (3, 1): True, (4, 2): False, (6, 1): False}
