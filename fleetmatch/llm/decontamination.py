@@ -80,8 +80,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     docs: doc_id, text. benchmark: item_id, text. Other columns are ignored. Rows without an id and null texts are
     never matched; rows that repeat a doc_id count as one document. Items with fewer than WINDOW words are too short
-    to tell from chance and never match. One consistent occurrence in a document is enough. Items with the same
-    template are represented by the smallest item_id.
+    to tell from chance and never match. One consistent occurrence in a document is enough. Of items with the same
+    template, those found with their own values are returned, or else the smallest item_id that is consistent.
 
     Returns doc_id, item_id, share (of the item's windows) and changed (whether any number, name or unit differs).
     """
@@ -89,7 +89,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("item_id IS NOT NULL").select("item_id", template_words(F.col("text")).alias("words"), plain_words(F.col("text")).alias("values"))
     items = items.groupBy("words", "values").agg(F.min("item_id").alias("item_id"))
     own = F.transform("words", lambda w, k: F.when(w.isin(*SLOTS), F.struct(w.alias("kind"), F.get("values", k).alias("value"))))
-    items = items.select("words", own.alias("own"), "item_id").groupBy("words").agg(F.min(F.struct("item_id", "own")).alias("item")).select("words", "item.*")
+    items = items.select("words", own.alias("own"), "item_id").groupBy("words", "own").agg(F.min("item_id").alias("item_id"))
     items = stored(items.withColumn("template", F.xxhash64("words")), "benchmark-items")
     templates = items.select("template", "words").distinct()
     windows = templates.select("template", "words", F.posexplode(_windows(F.col("words"))).alias("item_place", "hash"))

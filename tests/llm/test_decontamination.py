@@ -40,3 +40,12 @@ def test_one_consistent_occurrence_is_enough(spark):
     b = spark.createDataFrame([(1, boxes), (2, ITEM)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.changed for r in find_leaks(a, b).collect()}
     assert found == {(1, 1): False, (2, 1): False, (3, 1): True, (4, 2): False, (6, 1): False}
+
+
+def test_items_of_one_template(spark):
+    # Made-up questions that differ in their numbers only.
+    text = "a farmer puts {} apples into the old basket and then adds {} pears before the long way home"
+    a = spark.createDataFrame([(1, text.format(4, 5)), (2, text.format(3, 3)), (3, text.format(9, 9)), (4, text.format(3, 3) + " " + text.format(4, 5))], "doc_id long, text string")
+    b = spark.createDataFrame([(1, text.format(3, 3)), (2, text.format(4, 5)), (3, text.format(4, 5))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed for r in find_leaks(a, b).collect()}
+    assert found == {(1, 2): False, (2, 1): False, (3, 1): True, (4, 1): False, (4, 2): False}
