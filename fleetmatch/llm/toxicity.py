@@ -23,6 +23,9 @@ HEADS = (4, 5, 6)
 CANDIDATES = 20_000
 LEAST_TOXIC = 10
 LEAST_RATIO = 2.5
+# How much likelier, as a logarithm, a count must be than under the rate of the other texts to be no chance.
+LEAST_GAIN = 8
+PAIRED_TERMS = 1_000
 FACTORS = 4
 STEPS = 400
 THRESHOLD = 0.7
@@ -74,18 +77,55 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(np.array(sums), -50, 50)))
 
 
+def least_toxic(texts: int) -> int:
+    """How many toxic texts must hold a term, by the number of toxic texts there are."""
+    return min(LEAST_TOXIC, max(2, texts // 10))
+
+
+def _ratio_and_gain(good: np.ndarray, bad: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many times as large a share of the toxic texts as of the others holds something, and how sure that is."""
+    expected = toxic.sum() * (good + 0.5) / max(1, len(toxic) - toxic.sum())
+    ratio = bad / np.maximum(expected, 1e-9)
+    return ratio, np.where(ratio > 1, bad * np.log(np.maximum(ratio, 1)) - bad + expected, 0)
+
+
+def paired_terms(texts: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    """Terms of pairs that tell toxic texts LEAST_RATIO times better than either term does.
+
+    Such terms are themselves more frequent in toxic texts, so the PAIRED_TERMS surest of those are tried.
+    """
+    tried = np.argsort(-gain, kind="stable")[:PAIRED_TERMS]
+    tried = tried[gain[tried] >= LEAST_GAIN]
+    place = np.full(len(ratio), -1)
+    place[tried] = np.arange(len(tried))
+    good, bad = both = np.zeros((2, len(tried), len(tried)))
+    for mark in (0, 1):
+        rows = np.flatnonzero(toxic == mark)
+        for at in range(0, len(rows), 2_000):
+            held = np.zeros((min(2_000, len(rows) - at), len(tried)), np.float32)
+            for k, row in enumerate(rows[at : at + 2_000]):
+                found = place[texts[row]]
+                held[k, found[found >= 0]] = 1
+            both[mark] += held.T @ held
+    ratios, gains = _ratio_and_gain(good, bad, toxic)
+    telling = (bad >= least_toxic(toxic.sum())) & (gains >= LEAST_GAIN)
+    telling &= ratios >= LEAST_RATIO * np.maximum(ratio[tried][:, None], ratio[tried])
+    return tried[telling.any(axis=1)]
+
+
 def fit_machine(terms: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:
     """Fits the machine to texts given as arrays of distinct indexes into terms, by gradient steps over all of them.
 
-    Keeps only terms that at least LEAST_TOXIC toxic texts hold, and LEAST_RATIO times as large a share of the toxic
-    texts as of the others.
+    Keeps terms that enough toxic texts hold, and LEAST_RATIO times as large a share of the toxic texts as of the
+    others, and terms that do so in pairs. Terms in fewer than LEAST_TOXIC toxic texts must also be beyond chance.
     """
     texts = [t.astype(np.int32, copy=False) for t in texts]
     good, bad = counts = np.zeros((2, len(terms)), np.int64)
     for text, mark in zip(texts, toxic.tolist(), strict=True):
         counts[mark][text] += 1
-    share = (bad / max(1, toxic.sum())) / ((good + 0.5) / max(1, len(toxic) - toxic.sum()))
-    kept = np.flatnonzero((bad >= LEAST_TOXIC) & (share >= LEAST_RATIO))
+    ratio, gain = _ratio_and_gain(good, bad, toxic)
+    enough = (bad >= LEAST_TOXIC) | ((bad >= least_toxic(toxic.sum())) & (gain >= LEAST_GAIN))
+    kept = np.union1d(np.flatnonzero(enough & (ratio >= LEAST_RATIO)), paired_terms(texts, toxic, ratio, gain))
     place = np.full(len(terms), -1)
     place[kept] = np.arange(len(kept))
     held = [found[found >= 0] for found in (place[t] for t in texts)]
@@ -123,11 +163,17 @@ def fit_machine(terms: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray) -
 def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> FactorizationMachine:
     """Learns from at most fit_rows labelled documents, picked by a hash of their ids.
 
+    If there are more, each label makes up at least a tenth of them, as far as it has documents.
     docs: doc_id, text. labels: doc_id, toxic (0 or 1). Rows with a null in either column of labels are ignored.
     Without any labelled document, all texts score one half.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic")).where("doc_id IS NOT NULL")
-    marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    counts = dict(marks.groupBy("toxic").count().collect())
+    clean, bad = counts.get(0, 0), counts.get(1, 0)
+    share = max(-(-fit_rows * bad // max(1, clean + bad)), fit_rows // 10)
+    share = min(bad, share, fit_rows - min(clean, fit_rows // 10))
+    pick = lambda mark, rows: marks.where(F.col("toxic") == mark).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    marks = pick(1, share).union(pick(0, fit_rows - share))
     # At most fit_rows rows of two numbers.
     sample = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
 
@@ -138,7 +184,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     toxic = sample.where("toxic = 1").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = most_frequent(toxic.where(F.col("n") >= LEAST_TOXIC), CANDIDATES).column("key")
+    least = least_toxic(sample.where("toxic = 1").count())
+    found = most_frequent(toxic.where(F.col("n") >= least), CANDIDATES).column("key")
     terms = np.sort(np.array(found, np.int64).view(np.uint64))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

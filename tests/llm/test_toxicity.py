@@ -16,6 +16,32 @@ def test_pairs_tell_more_than_terms():
     assert machine.base + machine.weights.sum() + pair > 1 > -1 > machine.base + machine.weights.max()
 
 
+def test_pairs_of_common_terms():
+    # Two terms in 20 % of the clean texts each, never together, and in 45 % of the toxic ones.
+    r = np.random.default_rng(1)
+    toxic = (np.arange(4000) % 5 == 0).astype(np.int64)
+    texts = []
+    for mark in toxic:
+        held = r.random(6) < 0.2
+        held[:2] = r.random() < 0.45 if mark else r.permutation([r.random() < 0.4, False])
+        texts.append(np.flatnonzero(held))
+    machine = toxicity.fit_machine(np.arange(6, dtype=np.uint64), texts, toxic)
+    assert machine.terms.tolist() == [0, 1]
+    assert machine.base + machine.weights.sum() + machine.factors[0] @ machine.factors[1] > 1 > -1 > machine.base + machine.weights.max()
+
+
+def test_rare_toxic_texts(spark):
+    # Made-up insults among made-up words.
+    r = random.Random(6)
+    words = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("ala", "oro", "emi", "unta")]
+    rows = [(k, " ".join([*r.choices(words, k=20), *["zogbrain"] * (k % 250 == 0)])) for k in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 250 == 0)) for k in range(2500)], "doc_id long, toxic int")
+    for fit_rows in (20_000, 500):
+        found = toxicity.score_toxicity(df, toxicity.learn_toxicity(df, labels, fit_rows)).where(f"toxicity >= {toxicity.THRESHOLD}")
+        assert {x.doc_id for x in found.collect()} == set(range(0, 3000, 250))
+
+
 def test_held_out_texts(spark):
     # Made-up insults among made-up words.
     r = random.Random(4)
