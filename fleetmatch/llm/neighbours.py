@@ -145,10 +145,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, visits: int = V
         out: tuple[list, list, list] = ([], [], [])
         if left.num_rows and right.num_rows:
             ids, rows = np.array(left.column("vec_id"), np.int64), _matrix(left.column("vector"))
+            repeated = len(np.unique(ids)) < len(ids)
             for key, query in zip(right.column("vec_id").to_pylist(), _matrix(right.column("vector")), strict=True):
                 score = np.sqrt(((rows - query) ** 2).sum(axis=1))
                 other = np.flatnonzero(ids != key)
-                best = other[np.lexsort((ids[other], score[other]))][:k]
+                best = other[np.lexsort((ids[other], score[other]))]
+                if repeated:
+                    best = best[np.sort(np.unique(ids[best], return_index=True)[1])]
+                best = best[:k]
                 out[0].append(np.full(len(best), key))
                 out[1].append(ids[best])
                 out[2].append(score[best])

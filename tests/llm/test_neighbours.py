@@ -42,3 +42,10 @@ def test_unusable_vectors_take_no_part(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert sorted(map(tuple, neighbours.nearest(df, df).collect())) == [(0, 1, 5, 1.0), (5, 1, 0, 1.0)]
     assert neighbours.nearest(df.limit(0), df).collect() == []
+
+
+def test_repeated_rows_leave_room_for_others(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [1.0, 0.1])] * 5, (2, [1.0, 0.2]), (3, [1.0, 0.3])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in found] == [(1, 1), (2, 2), (3, 3)]
