@@ -95,15 +95,14 @@ def format_conversations(messages: DataFrame, branches: int | None = None, learn
     messages = stored(messages.select("tree_id", "message_id", "row.*"), "messages")
 
     paths = root_to_leaf_paths(messages)
+    scores = messages.select("tree_id", "message_id", "score")
+    means = paths.join(scores, _same(paths, scores, "tree_id", "message_id"))
+    means = means.groupBy(paths["tree_id"], "leaf_id").agg(F.avg("score").alias("score"))
+    best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")
+    chosen = means.withColumn("branch", F.row_number().over(best))
     if branches is not None:
-        scores = messages.select("tree_id", "message_id", "score")
-        means = paths.join(scores, _same(paths, scores, "tree_id", "message_id"))
-        means = means.groupBy(paths["tree_id"], "leaf_id").agg(F.avg("score").alias("score"))
-        best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")
-        chosen = means.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
-        paths = paths.join(chosen, _same(paths, chosen, "tree_id", "leaf_id")).select(paths["*"], "branch")
-    else:
-        paths = paths.withColumn("branch", F.lit(None).cast("int"))
+        chosen = chosen.where(F.col("branch") <= branches)
+    paths = paths.join(chosen, _same(paths, chosen, "tree_id", "leaf_id")).select(paths["*"], "branch")
 
     role = F.replace(F.replace(F.col("role"), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
     head = F.concat(F.lit("<turn>"), escaped(role), F.lit("\n"))

@@ -47,3 +47,10 @@ def test_texts_come_back_exactly(spark):
     (turns, learned, _), = read(chat.format_conversations(chat.message_trees(df))).values()
     assert turns == [(r, t or "") for _, _, r, t in rows]
     assert learned == [t or "" for t in texts[1::2]]
+
+
+def test_all_branches_are_ranked(spark):
+    # A made-up question with two answers.
+    rows = [(1, "a", None, "user", "hi", 0.0), (1, "b", "a", "assistant", "hm", 0.1), (1, "c", "a", "assistant", "hello", 0.9)]
+    df = spark.createDataFrame(rows, "tree_id long, message_id string, parent_id string, role string, text string, score double")
+    assert {r.leaf_id: r.branch for r in chat.format_conversations(df).collect()} == {"c": 1, "b": 2}
