@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetmatch.llm import bpe, secrets, warc
 from fleetmatch.llm.decontamination import find_leaks
 from fleetmatch.llm.markov import score_texts
+from fleetmatch.llm.mixing import cyclic_weights, mix_sources
 from fleetmatch.llm.near_duplicates import near_duplicates
 from fleetmatch.llm.neighbours import nearest
 from fleetmatch.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
@@ -74,3 +75,9 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other numbers, names and units."""
     return find_leaks(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of all documents in a mix of their own size, with sources weighted 5, 2 and 1 in turn."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return mix_sources(docs, cyclic_weights(docs, [5.0, 2.0, 1.0]))
