@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmatch import profile as P
 from fleetmatch.operators import matching as M
-from fleetmatch.sources.tables import read_drivers, read_profiles, read_riders
+from fleetmatch.sources.tables import read_drivers, read_profiles, read_riders, read_table
 
 BATCH_COLUMNS = [
     "rider_id",
@@ -156,6 +156,11 @@ def match_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_matches(read_drivers(spark, data_dir), read_riders(spark, data_dir), P.RADIUS)
 
 
+def dense_area_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Radius matching within one dense metro, whose fleet and riders are tables of their own."""
+    return batch_matches(read_table(spark, data_dir, "metro_drivers"), read_table(spark, data_dir, "metro_riders"), P.RADIUS)
+
+
 def match_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three within 50 km with substring labels and a missing rating worth zero."""
     return batch_matches(read_drivers(spark, data_dir), read_riders(spark, data_dir), P.LENIENT)

@@ -79,6 +79,8 @@ SCORING_PROFILES = T.StructType(
 SCHEMAS = {
     "drivers": DRIVERS,
     "riders": RIDERS,
+    "metro_drivers": DRIVERS,
+    "metro_riders": RIDERS,
     "ride_requests": RIDE_REQUESTS,
     "upload_documents": UPLOAD_DOCUMENTS,
     "scoring_profiles": SCORING_PROFILES,
