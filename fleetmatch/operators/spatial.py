@@ -17,9 +17,11 @@ as a residual filter:
 
 Skew: a dense city puts many rows of both sides into one cell, and the join
 work of that cell is the product of the two counts. Cells whose work exceeds
-``pairs_per_task`` are split: their ``points`` rows are spread over ``s``
-salt buckets by a hash and their ``areas`` rows are copied ``s`` times. The
-split table comes from two cell histograms in the same plan; nothing is
+``pairs_per_task`` are split on both sides, like a chessboard: ``points`` go to
+``p`` rows of buckets and ``areas`` to ``a`` columns by a hash, and each row is
+copied along its own line. ``p`` and ``a`` follow the two counts, so the larger
+side is cut more and copied less, and no bucket holds all rows of a large side.
+The split table comes from two cell histograms in the same plan; nothing is
 collected to the driver.
 """
 
@@ -135,11 +137,10 @@ def _join_partitions(df: DataFrame) -> int:
 class SpatialJoin:
     """Grid range join of ``points`` against ``areas`` (see module notes).
 
-    ``points`` exposes the points side after salting and hash partitioning by
-    (cell, salt); with ``distinct_points`` it is also free of exact repeats, at
-    no extra shuffle, because repeats share their cell and salt. The explicit
-    partition count keeps adaptive execution from merging a small but
-    pair-heavy input into one task.
+    ``points`` and ``areas`` expose the two sides with their cell and bucket.
+    The points side is partitioned by them into a fixed number of partitions,
+    which keeps adaptive execution from merging a small but pair-heavy input
+    into one task.
     """
 
     def __init__(
@@ -152,7 +153,6 @@ class SpatialJoin:
         area_lat: str,
         area_lon: str,
         salt_by: list[str] | None = None,
-        distinct_points: bool = False,
         pairs_per_task: int | None = None,
         cell_deg: float | None = None,
         keys: list[str] | None = None,
@@ -177,26 +177,23 @@ class SpatialJoin:
         total = cells.select(F.sum("_work")).scalar()
         share = total / F.lit(float(BUCKETS_PER_PARTITION * _join_partitions(points)))
         limit = F.greatest(F.lit(float(budget)), F.coalesce(share, F.lit(float(budget))))
-        hot = cells.where(F.col("_work") > limit).select(
-            *cell_keys, F.least(F.col("_np"), F.ceil(F.col("_work") / limit)).cast("int").alias("_buckets")
-        )
-
-        hash_cols = [F.col(c) for c in (salt_by or point_cols)]
-        salt = F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*hash_cols), F.col("_buckets")).cast("int")
-        )
-        p = p.join(hot, cell_keys, "left").withColumn("_salt", salt).drop("_buckets")
-        p = p.repartition(_join_partitions(points), *cell_keys, "_salt")
-        if distinct_points:
-            p = p.dropDuplicates(point_cols + ["_cell", "_salt"])
-        self.points = p
-        self.areas = (
-            a.join(hot, cell_keys, "left")
-            .withColumn(
-                "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - F.lit(1)))
-            )
-            .drop("_buckets")
-        )
+        need = F.ceil(F.col("_work") / limit)
+        across = F.least("_na", need, F.greatest(F.lit(1), F.round(F.sqrt(need * F.col("_na") / F.col("_np")))))
+        hot = cells.where(F.col("_work") > limit).withColumn("_across", across.cast("int"))
+        hot = hot.withColumn("_down", F.least("_np", F.ceil(need / F.col("_across"))).cast("int"))
+        hot = hot.select(*cell_keys, "_down", "_across")
+
+        def dealt(side: DataFrame, own: str, copies: str, hashed: list[str], salt) -> DataFrame:
+            """Gives each row a line of its own side and a copy for each line of the other side."""
+            line = F.when(F.col(own) > 1, F.pmod(F.xxhash64(*hashed), F.col(own)).cast("int")).otherwise(0)
+            side = side.join(hot, cell_keys, "left").withColumn("_line", line)
+            side = side.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.coalesce(copies, F.lit(1)) - 1)))
+            return side.withColumn("_salt", salt).drop("_line", "_copy", "_down", "_across")
+
+        width = F.coalesce("_across", F.lit(1))
+        p = dealt(p, "_down", "_across", salt_by or point_cols, F.col("_line") * width + F.col("_copy"))
+        self.points = p.repartition(_join_partitions(points), *cell_keys, "_salt")
+        self.areas = dealt(a, "_across", "_down", areas.columns, F.col("_copy") * width + F.col("_line"))
 
     def pairs(self, distance_col: str = "distance_km") -> DataFrame:
         point_lat, point_lon, area_lat, area_lon = self.cols

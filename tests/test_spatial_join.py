@@ -6,7 +6,7 @@ import random
 import pytest
 
 from fleetmatch.functions.geo import EARTH_RADIUS_KM
-from fleetmatch.operators.spatial import within_distance
+from fleetmatch.operators.spatial import SpatialJoin, within_distance
 
 
 def haversine(a, b):
@@ -43,3 +43,16 @@ def test_grid_join_equals_brute_force(spark, radius, budget):
     # Pairs within a hair of the radius may differ by rounding between the two distance codes.
     near_edge = {(i, j) for i, a in enumerate(left) for j, b in enumerate(right) if abs(haversine(a, b) - radius) < 1e-9}
     assert set(got_pairs) ^ set(want) <= near_edge
+
+
+@pytest.mark.parametrize(("left", "right"), [(20, 4000), (4000, 20), (600, 600)])
+def test_a_hot_cell_is_split_on_both_sides(spark, left, right):
+    # All rows stand within one cell.
+    side = lambda n, k: spark.range(n).selectExpr(f"id AS {k}id", f"10.0 + id / 1e7 AS {k}lat", f"10.0 AS {k}lon")
+    join = SpatialJoin(side(left, "p"), side(right, "a"), 50.0, "plat", "plon", "alat", "alon", pairs_per_task=5000)
+    assert join.pairs().count() == left * right
+    for rows, n in ((join.points, left), (join.areas, right)):
+        # Circles also reach cells without any point, where there is nothing to compare.
+        rows = rows.join(join.points.select("_cell").distinct(), "_cell", "left_semi")
+        buckets = [r["count"] for r in rows.groupBy("_cell", "_salt").count().collect()]
+        assert max(buckets) <= max(n / 4, 100)
