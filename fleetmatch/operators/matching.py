@@ -205,12 +205,13 @@ class Matcher:
         prof: P.ScoringProfile,
         prune: bool = True,
         group: list[str] | None = None,
+        fleet: DataFrame | None = None,
     ):
         self.prof = prof
         self.group = list(group or [])
         # The prepared sides feed the range join, the cell histograms, the probes, the far
         # lists and the final lookups; a reliable checkpoint computes each of them once.
-        self.drivers = materialize(ready_drivers(drivers, prof, self.group))
+        self.drivers = materialize(ready_drivers(drivers, prof, self.group)) if fleet is None else fleet
         self.riders = ready_riders(riders, prof, self.group)
         self.driver_side = self.drivers.select(*self.group, *DRIVER_SIDE)
         narrow = self.riders.select(*self.group, *RIDER_SIDE).dropDuplicates()
@@ -387,13 +388,15 @@ def match(
     top_n: int | None = None,
     rider_details: bool = False,
     group: list[str] | None = None,
+    fleet: DataFrame | None = None,
 ) -> DataFrame:
     """Each rider's best ``top_n`` drivers under ``prof`` (default: the profile's own N).
 
     Rows sharing a rider_id share one ranking. The result keeps the scoring
     columns and the driver's descriptive columns (and the rider's, if asked).
+    ``fleet`` is a stored result of ``ready_drivers`` for the same profile, which spares preparing ``drivers`` again.
     """
     if top_n is not None:
         prof = prof.with_top_n(top_n)
-    m = Matcher(drivers, riders, prof, group=group)
+    m = Matcher(drivers, riders, prof, group=group, fleet=fleet)
     return m.with_details(m.ranked(), rider_details)

@@ -3,7 +3,8 @@
 Each run writes into a new folder under the session's checkpoint folder (or
 the folder given), replacing any earlier output there, and returns the
 matches read back from what it wrote, so the result proves the round trip.
-Side reports are returned in ``RunResult.reports`` by the ``*_job`` functions.
+The matches are under ``matches``, each side report as JSON Lines under
+``reports/<name>``; ``RunResult.reports`` holds them as read back.
 """
 
 from __future__ import annotations
@@ -50,6 +51,15 @@ class RunResult:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def written(matches: DataFrame, output: str, reports: dict[str, DataFrame]) -> RunResult:
+    """Writes the reports of a run beside its matches."""
+    back = {}
+    for name, report in reports.items():
+        sinks.write_json_lines(report, f"{output}/reports/{name}")
+        back[name] = sinks.read_json_lines(report.sparkSession, f"{output}/reports/{name}", report.schema)
+    return RunResult(matches, output, back)
+
+
 def _out(spark: SparkSession, name: str, output: str | None) -> str:
     return output or scratch_dir(spark, name)
 
@@ -58,9 +68,9 @@ def radius_job(spark: SparkSession, drivers: DataFrame, riders: DataFrame, outpu
     """Radius matching with the funnel, mean candidate score, per-vehicle and per-zone reports; CSV out."""
     path = _out(spark, "radius-run", output)
     m = batch_matches(drivers, riders, P.RADIUS)
-    sinks.write_csv(m, path)
-    back = sinks.read_csv(spark, path, BATCH_SCHEMA)
-    return RunResult(
+    sinks.write_csv(m, f"{path}/matches")
+    back = sinks.read_csv(spark, f"{path}/matches", BATCH_SCHEMA)
+    return written(
         back,
         path,
         {
@@ -75,9 +85,9 @@ def radius_job(spark: SparkSession, drivers: DataFrame, riders: DataFrame, outpu
 def _cutoff_job(spark, drivers, riders, prof, name, output) -> RunResult:
     path = _out(spark, name, output)
     m = batch_matches(drivers, riders, prof)
-    sinks.write_csv(m, path)
-    back = sinks.read_csv(spark, path, BATCH_SCHEMA)
-    return RunResult(
+    sinks.write_csv(m, f"{path}/matches")
+    back = sinks.read_csv(spark, f"{path}/matches", BATCH_SCHEMA)
+    return written(
         back,
         path,
         {
@@ -105,15 +115,15 @@ def classic_job(spark, drivers, riders, output=None) -> RunResult:
 
     path = _out(spark, "classic-run", output)
     m = batch_matches(drivers, riders, P.CLASSIC).withColumnRenamed("distance_km", "distance").select(*CLASSIC_COLUMNS)
-    sinks.write_json_lines(m, f"{path}/json")
-    sinks.write_csv(m, f"{path}/csv")
-    back = sinks.read_json_lines(spark, f"{path}/json", CLASSIC_SCHEMA)
+    sinks.write_json_lines(m, f"{path}/matches")
+    back = sinks.read_json_lines(spark, f"{path}/matches", CLASSIC_SCHEMA)
+    sinks.write_csv(back, f"{path}/csv")
     cands = M.candidates(drivers, riders, P.CLASSIC).select(
         "rider_id", "driver_id", "distance_km", F.col("raw_score").alias("match_score")
     )
     order = [F.col("match_score").desc_nulls_last(), F.col("rider_id").asc(), F.col("driver_id").asc()]
     as_batch = back.withColumnRenamed("distance", "distance_km")
-    return RunResult(
+    return written(
         back,
         path,
         {
@@ -122,7 +132,6 @@ def classic_job(spark, drivers, riders, output=None) -> RunResult:
             "matches_by_vehicle": R.count_by(back, "vehicle_type"),
             "matches_by_zone": R.count_by(back, "traffic_zone"),
             "top_drivers": R.top_drivers(back),
-            "csv": sinks.read_csv(spark, f"{path}/csv", CLASSIC_SCHEMA),
         },
     )
 
@@ -142,9 +151,9 @@ def input_profile(drivers: DataFrame, riders: DataFrame) -> DataFrame:
 
 def input_profile_job(spark: SparkSession, drivers: DataFrame, riders: DataFrame) -> RunResult:
     """The input profile plus a first look at chosen columns and the five-driver sample pairing."""
-    return RunResult(
+    return written(
         input_profile(drivers, riders),
-        "",
+        scratch_dir(spark, "input-profile"),
         {"preview": R.preview_drivers(drivers), "sample_pairs": sample_pairs_of(drivers, riders)},
     )
 

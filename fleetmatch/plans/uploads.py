@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetmatch import profile as P
 from fleetmatch.operators import matching as M
 from fleetmatch.operators import reports as R
-from fleetmatch.session import materialize, scratch_dir
+from fleetmatch.session import checkpoint_root, materialize, scratch_dir, stored
 from fleetmatch.sources import documents as D
 from fleetmatch.sources.sinks import DatasetStore
 from fleetmatch.sources.tables import read_documents
@@ -167,17 +168,23 @@ def replace_current_dataset(spark: SparkSession, docs: DataFrame, root: str) ->
     return store
 
 
+def dataset_folder(spark: SparkSession) -> str:
+    """Where the current dataset is kept from one upload to the next."""
+    return f"{checkpoint_root(spark)}/current-dataset"
+
+
 def export_document(spark: SparkSession, docs: DataFrame, path: str, export_date: str) -> DataFrame:
-    """Writes the current dataset's matches with export metadata; fails when no bundle is accepted.
+    """Writes the current dataset's matches as one JSON document; fails when no bundle is accepted.
 
-    The folder holds ``metadata.json`` (export time, totals, backend) and the nested
-    matches as JSON Lines under ``matches/``, written by the executors.
+    The document has ``metadata`` (export time, totals, backend) and ``matches``, nested per rider. A dataset comes from
+    one upload, so one task can write it; it does so line by line. ``path`` becomes a folder with that one file.
+    Returns the matches as read back from it.
     """
     cur = current_bundle(docs)
     if not cur.take(1):
         raise ValueError("no accepted bundle to export")
     drivers, riders = current_dataset(docs)
-    nested = service_nested(drivers, riders)
+    nested = stored(service_nested(drivers, riders), "export-matches")
     totals = spark.range(1).select(
         drivers.select(F.count(F.lit(1))).scalar().alias("totalDrivers"),
         riders.select(F.count(F.lit(1))).scalar().alias("totalRiders"),
@@ -190,11 +197,14 @@ def export_document(spark: SparkSession, docs: DataFrame, path: str, export_date
         "totalMatches": totals["totalMatches"],
         "backend": "PySpark",
     }
-    nested.write.mode("overwrite").json(f"{path}/matches")
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/metadata.json"
-    )
-    return spark.read.schema(nested.schema).json(f"{path}/matches")
+    number = F.row_number().over(Window.orderBy("rider_id", F.to_json("rider_location")))
+    lines = nested.select(number.alias("number"), F.to_json(F.struct(*nested.columns)).alias("value"))
+    lines = lines.withColumn("value", F.concat(F.when(F.col("number") > 1, ",").otherwise(""), "value"))
+    start, end = f'{{"metadata": {json.dumps(meta)}, "matches": [', "]}"
+    frame = spark.createDataFrame([(0, start), (2**31 - 1, end)], "number int, value string")
+    frame.unionByName(lines).coalesce(1).sortWithinPartitions("number").select("value").write.mode("overwrite").text(path)
+    document = T.StructType([T.StructField("matches", T.ArrayType(nested.schema))])
+    return spark.read.schema(document).json(path, multiLine=True).select(F.inline("matches"))
 
 
 # -- jobs over a data folder --------------------------------------------------------------
@@ -234,7 +244,7 @@ def service_upload_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks every bundle, reports service analytics, and stores the latest accepted bundle."""
     docs = read_documents(spark, data_dir)
     if current_bundle(docs).take(1):
-        replace_current_dataset(spark, docs, scratch_dir(spark, "dataset"))
+        replace_current_dataset(spark, docs, dataset_folder(spark))
     return upload_analytics(docs)
 
 
@@ -243,8 +253,8 @@ def dataset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     if not current_bundle(docs).take(1):
         return current_dataset(docs)[0].select(*SNAPSHOT_DRIVERS)
-    store = replace_current_dataset(spark, docs, scratch_dir(spark, "dataset"))
-    return store.drivers()
+    store = replace_current_dataset(spark, docs, dataset_folder(spark))
+    return store.table("drivers")
 
 
 def service_export_run(spark: SparkSession, data_dir: str, export_date: str = "2026-03-09T00:00:00Z") -> DataFrame:
