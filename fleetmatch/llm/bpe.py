@@ -186,6 +186,10 @@ class WordBpe:
                 elif isinstance(part, str):
                     parts[k] = np.array([self.added[part]], "<u4").tobytes()
 
+    def forget(self) -> None:
+        self.words.clear()
+        self.pairs.clear()
+
     def decode(self, ids: bytes) -> str:
         """Tokens joined by spaces, added ones included."""
         return " ".join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
@@ -195,7 +199,7 @@ _LOADED: dict[int, WordBpe] = {}
 
 
 def _loaded(source: str) -> WordBpe:
-    """One tokenizer for each Python worker, so that tasks share the words it knows."""
+    """One tokenizer for each Python worker. Tasks forget the words they met, as later stages need the memory."""
     key = hash(source)
     if key not in _LOADED:
         _LOADED.clear()
@@ -209,15 +213,18 @@ def _mapped(rows: DataFrame, column: str, new: str, kind: str, source: str, work
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded(shared.value)
-        for batch in batches:
-            at, size, made = 0, 0, []
-            for k, value in enumerate(work(tokenizer, batch.column(column))):
-                made.append(value)
-                size += len(value or "")
-                if size >= BATCH_BYTES or k == batch.num_rows - 1:
-                    part = batch.slice(at, len(made)).drop_columns([column])
-                    yield part.append_column(new, pa.array(made, target))
-                    at, size, made = k + 1, 0, []
+        try:
+            for batch in batches:
+                at, size, made = 0, 0, []
+                for k, value in enumerate(work(tokenizer, batch.column(column))):
+                    made.append(value)
+                    size += len(value or "")
+                    if size >= BATCH_BYTES or k == batch.num_rows - 1:
+                        part = batch.slice(at, len(made)).drop_columns([column])
+                        yield part.append_column(new, pa.array(made, target))
+                        at, size, made = k + 1, 0, []
+        finally:
+            tokenizer.forget()
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != column]
     return rows.mapInArrow(run, ", ".join([*fields, f"{new} {kind}"]))
