@@ -36,6 +36,8 @@ NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]++={0,2}+)(?![ \t]+\S)
 # Encoders break lines after 60 characters or more.
 WRAPPED_AT = 60
 UNPACKED_BYTES = 32 << 20
+# So many ordinary characters in a row make binary data worth a look; no secret is shorter.
+READABLE = re.compile(rb"[\x20-\x7E]{12}")
 BATCH_ROWS = 500
 
 
@@ -85,11 +87,12 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join([*texts, layer.text[at:]]), np.concatenate([*lows, low]), np.concatenate([*highs, high]))
 
 
-def _percent(run: str) -> str | None:
+def _percent(run: str) -> str:
+    data = bytes.fromhex(run.replace("%", ""))
     try:
-        return bytes.fromhex(run.replace("%", "")).decode()
+        return data.decode()
     except UnicodeDecodeError:
-        return None
+        return data.decode("latin-1")
 
 
 def _escapes(run: str) -> str:
@@ -157,12 +160,20 @@ def _printable(text: str) -> bool:
     return all(c.isprintable() or c in "\t\r\n" for c in text)
 
 
-def _readable(data: bytes) -> str | None:
+def _readable(data: bytes) -> tuple[str, str] | None:
+    """The text in some data and its encoding; None if nothing in it can be read.
+
+    Data that is not clean UTF-8 may be UTF-16, an older encoding, or hold text among other bytes.
+    """
     try:
-        text = data.decode()
+        if _printable(text := data.decode()):
+            return text, "utf-8"
     except UnicodeDecodeError:
-        return None
-    return text if _printable(text) else None
+        pass
+    for zeros, encoding in ((data[1::2], "utf-16-le"), (data[::2], "utf-16-be")):
+        if zeros and 2 * zeros.count(0) > len(zeros):
+            return data[: len(data) // 2 * 2].decode(encoding, "replace"), encoding
+    return (data.decode("latin-1"), "latin-1") if READABLE.search(data) else None
 
 
 def _text_lines(text: str, span: tuple[int, int]) -> list[tuple[int, int]]:
@@ -182,13 +193,14 @@ def _text_lines(text: str, span: tuple[int, int]) -> list[tuple[int, int]]:
 
 def _encoded(layer: Layer, spans: list[tuple[int, int]]) -> Layer | None:
     """The text that base64 lines hold, each character with its own place."""
-    text = _readable(_decoded("".join(layer.text[start:end] for start, end in spans)))
-    if not text:
+    found = _readable(_decoded("".join(layer.text[start:end] for start, end in spans)))
+    if not found or not found[0]:
         return None
+    text, encoding = found
     low, high = map(np.concatenate, zip(*(layer.places(*span) for span in spans), strict=True))
-    sizes = [len(c.encode()) for c in text]
+    sizes = [1] * len(text) if encoding == "latin-1" else [len(c.encode(encoding, "replace")) for c in text]
     ends = np.cumsum(sizes)
-    first, last = (ends - sizes) * 8 // 6, (ends * 8 - 1) // 6
+    first, last = (np.minimum(x, len(low) - 1) for x in ((ends - sizes) * 8 // 6, (ends * 8 - 1) // 6))
     return Layer(text, low[first], high[last])
 
 
@@ -201,7 +213,9 @@ def _packed(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
     for m in BASE64.finditer(text):
         if m.start() < used:
             continue
-        yield _encoded(layer, [m.span()])
+        # What stands before the data, such as the path of a URL, may shift it against the start of the run.
+        for shift in range(4):
+            yield _encoded(layer, [(m.start() + shift, m.end())])
         if m.start() >= joined and m.end() - m.start() >= WRAPPED_AT and len(lines := _text_lines(text, m.span())) > 1:
             joined = lines[-1][1]
             yield _encoded(layer, lines)
@@ -213,8 +227,8 @@ def _packed(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
                 used = taken[-1][1]
                 left -= len(data)
                 inner = _readable(data)
-                if inner:
-                    yield Layer(inner, *(np.full(len(inner), b) for b in layer.place(m.start(), used)))
+                if inner and inner[0]:
+                    yield Layer(inner[0], *(np.full(len(inner[0]), b) for b in layer.place(m.start(), used)))
                 parts = [data]
         except OverflowError:
             *_, (_, used) = _lines(text, m.span())

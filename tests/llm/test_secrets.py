@@ -94,3 +94,19 @@ def test_masking_and_odd_rows(spark):
     )
     assert found.where(F.size("secrets") > 0).select(secrets.listed("secrets")).first()[0].startswith("access:2:22,assign:25:")
     assert secrets.find_secrets(df.limit(0)).collect() == []
+
+
+def test_secrets_in_other_encodings_and_places():
+    # Made-up credentials.
+    key = "AKIA" + "Q7" * 9
+    wrap = lambda data: base64.b64encode(data).decode()
+    plain = f"export token = x; {key} and more"
+    layers = [wrap(plain.encode("utf-16")), wrap(plain.encode("utf-16-be")), wrap(b"\x1b[31m\0" + plain.encode()), wrap(gzip.compress(("caf\xe9 " + plain).encode("latin-1")))]
+    layers += ["".join(f"%{b:02X}" for b in ("\xe9" + plain).encode("latin-1"))]
+    layers += [f"https://example.org/{'a' * k}/" + wrap(plain.encode()) for k in range(4)]
+    for layer in layers:
+        text = f"see {layer} there"
+        spans = [s for s in secrets.secret_spans(text)[1] if s[0] == "access"]
+        assert spans and all(4 <= start < end <= len(text) - 6 for _, start, end in spans), layer
+    # Ordinary long words and hashes hold nothing.
+    assert secrets.secret_spans("internationalisation/Donaudampfschifffahrt/0123456789ABCDEF0123456789ABCDEF") == ([], [])
