@@ -28,6 +28,8 @@ TEMPLATES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
@@ -173,14 +175,15 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     'folder' or null), license_folder (where an inherited licence stands, '' for the root) and similarity (of the
     notice in the file itself, else 0).
 
-    A file's own notice comes first. A folder with several licence files passes on all their licences. Licence files
-    without a known notice pass on nothing. A null text counts as empty; a file without a path neither passes on nor
+    A file's own notice comes first. A folder with several licence files passes on all their licences. If none of its
+    licence files has a known notice, its files have an unknown licence: no identifiers, with that folder as the origin;
+    those of folders further up do not apply to them. A null text counts as empty; a file without a path neither passes on nor
     inherits; repeated rows stay; an empty table gives an empty result.
     """
     found = stored(find_notices(files, templates, least), "notices")
     found = found.withColumn("folder", F.regexp_replace("path", "/?[^/]*$", ""))
     name = F.substring_index("path", "/", -1)
-    passed_on = found.where(name.rlike(LICENSE_FILE) & F.col("license").isNotNull()).groupBy(F.col("folder").alias("license_folder"))
+    passed_on = found.where(name.rlike(LICENSE_FILE) & F.col("folder").isNotNull()).groupBy(F.col("folder").alias("license_folder"))
     passed_on = passed_on.agg(F.array_sort(F.collect_set("license")).alias("inherited"))
 
     folders = found.where("license is null and folder is not null").select("folder").distinct()

@@ -40,8 +40,8 @@ def test_notices_and_nearest_folder(spark):
         (4, ["GPL-3.0"], "notice", None),
         (5, ["Apache-2.0"], "notice", None),
         (6, ["Apache-2.0"], "notice", None),
-        (7, ["MIT"], "folder", "repo"),
-        (8, ["MIT"], "folder", "repo"),
+        (7, [], "folder", "repo/own"),
+        (8, [], "folder", "repo/own"),
         (9, [], None, None),
         (10, ["MIT"], "notice", None),
         (11, [], None, None),
@@ -75,3 +75,10 @@ def test_closest_equals_comparing_every_passage():
                 ]
                 top = max(scores, default=0)
                 assert best[row] == pytest.approx(top if top >= least else 0)
+
+
+def test_the_two_bsd_licenses(spark):
+    two = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. ..."
+    three = two + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software."
+    result = scan(spark, [(1, "a/LICENSE", two), (2, "b/LICENSE", three)]).orderBy("doc_id").collect()
+    assert [r.licenses for r in result] == [["BSD-2-Clause"], ["BSD-3-Clause"]]
