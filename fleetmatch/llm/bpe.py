@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 PIECE_CHARS = 1 << 20
 BATCH_BYTES = 4 << 20
-MOST_KNOWN = 400_000
+MOST_KNOWN = 200_000
 SHORT_WORD = 64
 # Beyond these, libraries differ in the Unicode version that tells letters from other characters.
 COMMON = [chr(c) for a, b in ((0, 0x1B), (0x20, 0x7E), (0xA0, 0x24F), (0x2010, 0x2027), (0x20AC, 0x20AC)) for c in range(a, b + 1)]
@@ -225,6 +225,7 @@ def _mapped(rows: DataFrame, column: str, new: str, kind: str, source: str, work
                         at, size, made = k + 1, 0, []
         finally:
             tokenizer.forget()
+            pa.default_memory_pool().release_unused()
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != column]
     return rows.mapInArrow(run, ", ".join([*fields, f"{new} {kind}"]))
