@@ -70,20 +70,12 @@ def _rider_checks(rec):
 def upload_checks(docs: DataFrame) -> DataFrame:
     """Per bundle document: accepted, and the first failed check as reason."""
     bundles = docs.where(F.col("kind") == "bundle")
-    v = D.single_value(F.col("body"))
-
-    def bad_array(name: str):
-        a = D.field(v, name)
-        return ~D.is_array(a) | F.coalesce(F.size(D.elements(a)) == 0, F.lit(True))
-
-    head = bundles.select(
-        "doc_id",
-        "uploaded_at",
-        F.when(~D.is_object(v), F.lit("no_json"))
-        .when(bad_array("drivers"), F.lit("bad_drivers"))
-        .when(bad_array("riders"), F.lit("bad_riders"))
-        .alias("_doc_reason"),
+    parsed = D.parsed_body(F.col("body"), D.BUNDLE_ARRAYS)["value"]
+    bad = lambda records: F.coalesce(F.size(records) < 1, F.lit(True))
+    reason = lambda v: (
+        F.when(v.isNull(), F.lit("no_json")).when(bad(v["drivers"]), F.lit("bad_drivers")).when(bad(v["riders"]), F.lit("bad_riders"))
     )
+    head = bundles.select("doc_id", "uploaded_at", F.get(F.transform(F.array(parsed), reason), F.lit(0)).alias("_doc_reason"))
     drv = _first_record_failure(bundles, "drivers", "driver_", _driver_checks)
     rdr = _first_record_failure(bundles, "riders", "rider_", _rider_checks)
     out = head.join(drv, "doc_id", "left").join(rdr, "doc_id", "left")

@@ -1,12 +1,14 @@
 """Uploaded JSON documents: parsing, typed records and record checks.
 
-Bodies are parsed as VARIANT with Spark's own JSON parser, inside tasks, one
-document per row, so nothing passes through the driver and the work spreads
-over the documents. Two details of the parser decide the design:
+Bodies are parsed with Spark's own JSON parser, inside tasks, one document per
+row, so nothing passes through the driver and the work spreads over the
+documents. Each record becomes a VARIANT of its own: only a single record, not
+a body, has to fit into one. Two details of the parser decide the design:
 
 * it ignores content after the first value, so "exactly one JSON value" is
-  tested by parsing ``[`` + body + ``,0]`` and requiring exactly two elements.
-  A body that closes the bracket itself does not parse inside ``{"v":`` and ``}``;
+  tested by putting the body inside brackets and inside braces, each time with
+  a mark behind it. A body that closes the one itself does not parse inside the
+  other;
 * it casts between types on extraction ("7" reads as 7), so every field is
   typed by its variant schema first: a value of the wrong JSON type is NULL.
 """
@@ -27,24 +29,41 @@ DRIVER_FIELDS = [
     ("traffic_zone", "string"),
 ]
 RIDER_FIELDS = [("rider_id", "bigint"), ("location", "point"), ("preferred_vehicle", "string"), ("urgency", "string")]
-MAX_BODY_BYTES = 128 * 1024 * 1024
-BOM = "﻿"
+# Largest value that a VARIANT holds.
+MAX_RECORD_BYTES = 128 * 1024 * 1024
+BOM = "\ufeff"
+BUNDLE_ARRAYS = "struct<drivers: array<variant>, riders: array<variant>>"
 
 
-def single_value(body: Column) -> Column:
-    """The body's one JSON value as VARIANT; NULL when it is not exactly one value (or has a BOM).
+def parsed_body(body: Column, kind: str) -> Column:
+    """A struct of value, the body read as a Spark type (NULL if it is something else), and one: is it one JSON value?"""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    braced = F.from_json(F.concat(F.lit('{"value":'), body, F.lit(',"end":0}')), f"value {kind}, end int", strict)
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", strict)
+    whole = F.get(listed, F.lit(1)).isNotNull() & ~body.startswith(BOM)
 
-    A VARIANT cannot hold a body of MAX_BODY_BYTES or more. Such a body raises an error, since it may be valid.
+    def judged(parts: Column) -> Column:
+        one = F.coalesce(parts["whole"] & (parts["braced"]["end"] == 0), F.lit(False))
+        return F.struct(F.when(one, parts["braced"]["value"]).alias("value"), one.alias("one"))
+
+    # As the element of an array, the body is parsed once; as a mere column, once for each use.
+    return F.get(F.transform(F.array(F.struct(whole.alias("whole"), braced.alias("braced"))), judged), F.lit(0))
+
+
+def single_value(text: Column) -> Column:
+    """The one JSON value of a line as VARIANT; NULL when it is not exactly one value (or has a BOM).
+
+    A VARIANT cannot hold a value of MAX_RECORD_BYTES or more. Such a line raises an error, since it may be valid.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     one = (
         F.try_variant_get(wrapped, "$[2]", "variant").isNull()
         & F.coalesce(F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0), F.lit(False))
-        & ~body.startswith(BOM)
-        & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+        & ~text.startswith(BOM)
+        & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     )
-    too_long = F.octet_length(body) >= F.lit(MAX_BODY_BYTES)
-    error = F.raise_error(F.lit(f"an uploaded body of {MAX_BODY_BYTES} bytes or more cannot be parsed: split the upload"))
+    too_long = F.octet_length(text) >= F.lit(MAX_RECORD_BYTES)
+    error = F.raise_error(F.lit(f"a record of {MAX_RECORD_BYTES} bytes or more cannot be parsed"))
     return F.when(too_long, error.cast("variant")).when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -124,8 +143,8 @@ def line_value(line: Column) -> Column:
 
 def array_records(docs: DataFrame) -> DataFrame:
     """(doc_id, position, rec) for each element of documents whose body is one JSON array."""
-    v = single_value(F.col("body"))
-    return docs.select("doc_id", F.posexplode(F.when(is_array(v), elements(v))).alias("position", "rec"))
+    records = parsed_body(F.col("body"), "array<variant>")["value"]
+    return docs.select("doc_id", F.posexplode(records).alias("position", "rec"))
 
 
 def line_records(docs: DataFrame) -> DataFrame:
@@ -138,9 +157,8 @@ def line_records(docs: DataFrame) -> DataFrame:
 
 def bundle_records(docs: DataFrame, role: str) -> DataFrame:
     """(doc_id, position, rec) per element of a bundle's ``role`` array; absent or non-array gives none."""
-    v = single_value(F.col("body"))
-    arr = F.when(is_object(v), elements(v, f"$.{role}"))
-    return docs.select("doc_id", F.posexplode(arr).alias("position", "rec"))
+    records = parsed_body(F.col("body"), f"struct<{role}: array<variant>>")["value"][role]
+    return docs.select("doc_id", F.posexplode(records).alias("position", "rec"))
 
 
 def typed_columns(rec: Column, fields: list[tuple[str, str]]) -> list[Column]:
@@ -288,15 +306,19 @@ def first_failure(checked: DataFrame, reason: str = "strict_reason") -> DataFram
 
 def document_verdicts(docs: DataFrame) -> DataFrame:
     """One verdict per document: ok, malformed, not_array, not_object or empty."""
-    v = single_value(F.col("body"))
+    body, files = F.col("body"), F.col("kind").isin("drivers", "riders")
+    of_file, of_bundle = parsed_body(body, "array<variant>"), parsed_body(body, BUNDLE_ARRAYS)
+
+    def state(records: Column) -> Column:
+        return F.when(records.isNull(), F.lit("not_array")).when(F.size(records) == 0, F.lit("empty"))
+
+    def file_verdict(p: Column) -> Column:
+        return F.when(~p["one"], F.lit("malformed")).otherwise(state(p["value"]))
 
-    def arr_state(a: Column) -> Column:
-        return F.when(~is_array(a), F.lit("not_array")).when(F.size(elements(a)) == 0, F.lit("empty"))
+    def bundle_verdict(p: Column) -> Column:
+        arrays = F.coalesce(state(p["value"]["drivers"]), state(p["value"]["riders"]))
+        return F.when(~p["one"], F.lit("malformed")).when(p["value"].isNull(), F.lit("not_object")).otherwise(arrays)
 
-    files = F.when(~is_array(v), F.lit("not_array")).when(F.size(elements(v)) == 0, F.lit("empty"))
-    drv, rdr = field(v, "drivers"), field(v, "riders")
-    bundle = F.when(~is_object(v), F.lit("not_object")).otherwise(F.coalesce(arr_state(drv), arr_state(rdr)))
-    verdict = F.when(v.isNull(), F.lit("malformed")).when(
-        F.col("kind").isin("drivers", "riders"), files
-    ).when(F.col("kind") == "bundle", bundle)
+    judge = lambda parsed, verdict: F.get(F.transform(F.array(parsed), verdict), F.lit(0))
+    verdict = F.when(files, judge(of_file, file_verdict)).otherwise(judge(of_bundle, bundle_verdict))
     return docs.select("doc_id", "kind", F.coalesce(verdict, F.lit("ok")).alias("verdict"))

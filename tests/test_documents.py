@@ -1,6 +1,7 @@
 """Parsing of uploaded documents on bodies built here (made up for the test, including broken ones)."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetmatch.sources import documents as D
 from fleetmatch.sources.tables import read_documents
@@ -77,7 +78,29 @@ def test_repeated_keys_and_early_brackets(spark, tmp_path):
     assert sorted((r.doc_id, r.driver_id) for r in D.scan_driver_arrays(uploads).collect()) == [(1, 2), (1, 3)]
 
 
-def test_bodies_too_long_to_parse_raise(spark, monkeypatch):
-    monkeypatch.setattr(D, "MAX_BODY_BYTES", 30)
-    with pytest.raises(Exception, match="split the upload"):
-        D.document_verdicts(docs(spark, [(1, "drivers", "d.json", "[" + "1," * 20 + "1]")])).collect()
+def test_single_values_only(spark):
+    bodies = ["['a']", "[NaN]", "[1,]", "[1] [2]", '[1],"end":0}', "[1]}", "{", " ", None, " [1]\r\n", '{"drivers": {"a": [1]}}', "null"]
+    found = D.document_verdicts(docs(spark, [(k, "drivers", "d.json", b) for k, b in enumerate(bodies)])).collect()
+    assert [r.verdict for r in sorted(found)] == ["malformed"] * 9 + ["ok", "not_array", "not_array"]
+
+
+def test_a_body_beyond_the_largest_variant(spark, tmp_path):
+    record = '{"driver_id": 7, "location": [1, 2], "vehicle_type": "SUV", "name": "' + "x" * 1000 + '"},'
+    rows = docs(spark, [(1, "drivers", "d.json", record), (2, "bundle", None, record)])
+    body = F.concat(F.lit("["), F.repeat("body", F.lit(130_000)), F.lit("3]"))
+    bundle = F.concat(F.lit('{"riders": [4], "drivers": '), body, F.lit("}"))
+    rows.withColumn("body", F.when(F.col("doc_id") == 1, body).otherwise(bundle)).write.parquet(f"{tmp_path}/long")
+    rows = spark.read.parquet(f"{tmp_path}/long")
+    assert rows.where(F.octet_length("body") < 130 * 2**20).count() == 0
+    assert [r.verdict for r in D.document_verdicts(rows).collect()] == ["ok", "ok"]
+    scanned = D.scan_driver_arrays(rows).agg(F.count("*"), F.sum("driver_id"), F.max("position")).first()
+    assert tuple(scanned) == (130_001, 910_000, 130_000)
+    assert D.scan_bundles(rows).groupBy("role").count().orderBy("role").collect() == [("drivers", 130_001), ("riders", 1)]
+    checked = D.validate_records(rows, "drivers").groupBy("doc_id", "strict_reason").count().collect()
+    assert {tuple(r) for r in checked} == {(d, None, 130_000) for d in (1, 2)} | {(d, "missing_id", 1) for d in (1, 2)}
+
+
+def test_a_line_too_long_for_a_record_raises(spark, monkeypatch):
+    monkeypatch.setattr(D, "MAX_RECORD_BYTES", 30)
+    with pytest.raises(Exception, match="cannot be parsed"):
+        D.scan_rider_lines(docs(spark, [(1, "riders", "r.jsonl", "[" + "1," * 20 + "1]")])).collect()
