@@ -1,10 +1,10 @@
-"""Candidate jobs on a small fleet whose scores are worked out by hand. All who meet stand at one point."""
+"""Candidate jobs and reports on a small fleet whose scores are worked out by hand. All who meet stand at one point."""
 
 import math
 
 import pytest
 
-from fleetmatch.plans import candidates, reports
+from fleetmatch.plans import candidates, inputs, reports
 from fleetmatch.sources.tables import DRIVERS, RIDERS
 
 HERE, FAR = [10.0, 20.0], [10.0, 21.0]
@@ -64,3 +64,20 @@ def test_counts_and_samples(spark, fleet):
     assert reports.candidate_avg_score(spark, fleet).first().avg_score == pytest.approx(72.4875)
     pairs = sorted(map(tuple, candidates.sample_pairs(spark, fleet).collect()))
     assert pairs == [(rider, driver) for rider in (7, 8, 9) for driver in (1, 2, 3, 5)]
+
+
+def test_prepared_inputs(spark, fleet):
+    drivers = sorted(map(tuple, inputs.prepare_drivers(spark, fleet).collect()))
+    assert drivers[0] == (1, "A", 10.0, 20.0, "SUV", 5.0, "available", "low")
+    assert [d[5] for d in drivers] == [5.0, 4.0, 0.0, 5.0, 5.0]
+    riders = sorted(map(tuple, inputs.prepare_riders(spark, fleet).collect()))
+    assert riders == [(7, 10.0, 20.0, "SUV", "high"), (8, 10.0, 20.0, "Any", "low"), (9, None, None, "SUV", "high")]
+
+
+def test_reports_on_matches(spark, fleet):
+    assert tuple(reports.summary_metrics(spark, fleet).first()) == (5, 3, 3.8, 6, {"SUV": 4, "Sedan": 1})
+    top = sorted(map(tuple, reports.top_drivers(spark, fleet).collect()))
+    assert top == [(1, 1, "A", 5.0, 2), (2, 2, "B", 4.0, 2), (3, 3, "C", None, 2)]
+    # Dashboard scores: 130, 93.6 and 65 (a far driver with the right vehicle); 56, 39.6 and 36.
+    bands = dict(map(tuple, reports.score_histogram(spark, fleet).collect()))
+    assert bands == {"0-20": 0, "20-40": 2, "40-60": 1, "60-80": 1, "80-100": 2}
