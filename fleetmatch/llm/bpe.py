@@ -208,6 +208,7 @@ def _loaded(source: str) -> WordBpe:
 
 
 def _mapped(rows: DataFrame, column: str, new: str, kind: str, source: str, work) -> DataFrame:
+    rows = rows.drop(new)
     shared = rows.sparkSession.sparkContext.broadcast(source)
     target = pa.binary() if kind == "binary" else pa.string()
 
@@ -234,15 +235,18 @@ def _mapped(rows: DataFrame, column: str, new: str, kind: str, source: str, work
 def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Replaces the column text by ids: the token ids, packed as little-endian unsigned 32-bit integers.
 
-    tokenizer_json is the content of the tokenizer's file. A null text counts as empty and has no ids. Other columns
-    and repeated rows stay as they are.
+    tokenizer_json is the content of the tokenizer's file. A null text counts as empty and has no ids. A column
+    that is already named ids is replaced; other columns and repeated rows stay as they are. An empty table stays empty.
     """
     texts = lambda tokenizer, column: tokenizer.encode(x.as_py() or "" for x in column)
     return _mapped(docs, "text", "ids", "binary", tokenizer_json, texts)
 
 
 def decode_ids(rows: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Replaces the column ids, as packed by encode_texts, by the text of its tokens; null stays null."""
+    """Replaces the column ids, as packed by encode_texts, by the text of its tokens; null stays null.
+
+    A column that is already named text is replaced.
+    """
     texts = lambda tokenizer, column: (None if not x.is_valid else tokenizer.decode(x.as_py()) for x in column)
     return _mapped(rows, "ids", "text", "string", tokenizer_json, texts)
 

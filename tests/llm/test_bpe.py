@@ -35,3 +35,15 @@ def test_equals_the_tokenizers_library(spark, monkeypatch):
     df = spark.createDataFrame(list(enumerate(texts[:40])), "ids2 long, text string")
     rows = bpe.decode_ids(bpe.encode_texts(df, source), source).collect()
     assert {r.ids2: r.text for r in rows} == {k: library.decode(library.encode(t or "", add_special_tokens=False).ids, skip_special_tokens=False) for k, t in enumerate(texts[:40])}
+
+
+def test_columns_of_the_same_name_are_replaced(spark):
+    source = open(PATH, encoding="utf-8").read()
+    df = spark.createDataFrame([(1, "a cat", 5), (1, "a cat", 5)], "doc_id long, text string, ids int")
+    encoded = bpe.encode_texts(df, source)
+    assert encoded.columns == ["doc_id", "ids"]
+    back = bpe.decode_ids(encoded.selectExpr("*", "7 AS text"), source)
+    library = Tokenizer.from_str(source)
+    text = library.decode(library.encode("a cat", add_special_tokens=False).ids, skip_special_tokens=False)
+    assert [tuple(r) for r in back.select("doc_id", "text").collect()] == [(1, text)] * 2
+    assert bpe.encode_texts(df.limit(0), source).select("ids").collect() == []
