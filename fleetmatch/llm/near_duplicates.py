@@ -1,9 +1,11 @@
 """Near-duplicate documents: a similarity join on word shingles, filtered under several token orders.
 
-Two sets with a Jaccard similarity of at least t share a token among the first n - ceil(t * n) + 1 of each set,
+Two sets with a Jaccard similarity of at least t share k tokens among the first n - ceil(t * n) + k of each set,
 whatever total order sorts the tokens. One order therefore finds every linked pair. Further orders shrink the list
-before any sets are compared: a true pair must share a prefix token under each of them.
+before any sets are compared: a true pair must share as many prefix tokens under each of them.
 
+* k is SHARED_LEAST, or ceil(t * n) for smaller sets. Long texts often share a token or two by chance, so with k = 1
+  most pairs would be false, and their number would grow with the square of the table.
 * All orders put shingles that many documents share last, so that licence lines and quoted passages rarely reach a
   prefix. Which shingles count as common affects the cost only, never the result.
 * Documents with equal sets are one node from the start.
@@ -30,6 +32,7 @@ from fleetmatch.llm.storage import stored
 COMMON_LEAST = 16
 COMMON_MOST = 250_000
 COUNT_BLOCK = 4_000_000
+SHARED_LEAST = 4
 PAIR_LIMIT = 100
 BLOCK_SETS = 1_000
 BLOCK_TOKENS = 500_000
@@ -62,7 +65,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
 
     pairs = _pairs(shared.where(F.col("holders") <= PAIR_LIMIT), percent)
     filters = known.select("set_key", "filters").dropDuplicates(["set_key"])
-    pairs = stored(_tested(pairs, filters, _share_prefixes), "candidate-pairs")
+    pairs = stored(_tested(pairs, filters, _share_prefixes(percent)), "candidate-pairs")
     tokens = _sets_again(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_key")).union(crowded.select("set_key")), words)
     pairs = _tested(pairs, tokens, _linked(percent))
     links = pairs.union(_crowded_links(crowded, tokens, percent))
@@ -124,8 +127,13 @@ def _order(tokens: np.ndarray, common: np.ndarray, order: int) -> np.ndarray:
     return (mix(tokens, order) >> np.uint64(1)) | (late << np.uint64(63))
 
 
+def _least_shared(n: int, percent: int) -> int:
+    """How many prefix tokens a set of n tokens shares with any set that it is linked to and that is no smaller."""
+    return min(SHARED_LEAST, -(-percent * n // 100))
+
+
 def _prefix(tokens: np.ndarray, common: np.ndarray, order: int, percent: int) -> np.ndarray:
-    keep = len(tokens) - -(-percent * len(tokens) // 100) + 1
+    keep = len(tokens) - -(-percent * len(tokens) // 100) + _least_shared(len(tokens), percent)
     keys = _order(tokens, common, order)
     return tokens[np.argpartition(keys, keep - 1)[:keep]] if keep < len(tokens) else tokens
 
@@ -169,10 +177,12 @@ def _sets(words: int, percent: int, common):
 
 
 def _pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a prefix token and whose sizes allow the similarity."""
+    """Pairs of sets that share enough prefix tokens and whose sizes allow the similarity."""
     a, b = (shared.select("token", F.col("set_key").alias(k), F.col("n").alias(f"n_{k}")) for k in "ab")
     fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    return a.join(b, "token").where((F.col("a") < F.col("b")) & fits).select("a", "b").distinct()
+    least = F.least(F.lit(SHARED_LEAST), F.ceil(F.least("n_a", "n_b") * percent / 100)).alias("least")
+    pairs = a.join(b, "token").where((F.col("a") < F.col("b")) & fits)
+    return pairs.groupBy("a", "b", least).count().where("count >= least").select("a", "b")
 
 
 def _tested(pairs: DataFrame, sets: DataFrame, test) -> DataFrame:
@@ -222,13 +232,17 @@ def _common_size(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
-def _share_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _share_prefixes(percent: int):
     def test(x, y) -> bool:
         parts = (np.split(np.frombuffer(s, np.uint32), len(FURTHER_ORDERS)) for s in (x, y))
-        return all(np.isin(p, q).any() for p, q in zip(*parts, strict=True))
+        # A prefix is no longer than its set, so its length never asks for too much.
+        return all(np.isin(p, q).sum() >= _least_shared(min(len(p), len(q)), percent) for p, q in zip(*parts, strict=True))
 
-    for batch in batches:
-        yield _kept(batch, test)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _kept(batch, test)
+
+    return run
 
 
 def _linked(percent: int):
@@ -259,10 +273,11 @@ def _crowded_links(crowded: DataFrame, tokens: DataFrame, percent: int) -> DataF
     rows = rows.select("token", "size_class", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_key")
 
     def compare(group: pa.Table) -> pa.Table:
-        keys = np.array(group.column("set_key"), np.int64)
-        return pa.table(dict(zip("ab", forest(keys, [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("tokens")], percent), strict=True)))
+        keys = np.array(group.column("b"), np.int64)
+        return pa.table(dict(zip("ab", forest(keys, [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("of_b")], percent), strict=True)))
 
-    joined = rows.join(tokens.select("set_key", "tokens"), "set_key")
+    # Named as in _tested, so that both joins read one shuffle of the sets.
+    joined = rows.withColumnRenamed("set_key", "b").join(tokens.select(F.col("set_key").alias("b"), F.col("tokens").alias("of_b")), "b")
     return joined.groupBy("token", "size_class", "low", "high").applyInArrow(compare, "a long, b long")
 
 
