@@ -25,10 +25,12 @@ UNITS = "mm cm m km in ft mi mg g kg lb oz ml l s sec min h hr hrs hours minutes
 def template_words(text: Column) -> Column:
     """The lower-cased words of a text, with placeholders for numbers, units after numbers, and names.
 
-    A name is a capitalised word that follows a small letter or a comma, so not the first of a sentence.
+    Any capitalised word counts as a name, wherever it stands: many sentences begin with one, and a word then has the
+    same template in an item and in a document that quotes it. A word such as "The" keeps its value in both.
     """
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})\p{Ll}+(?!\p{L})", A_NAME)
-    text = F.regexp_replace(F.lower(text), rf"{NUMBER} ?(?:{'|'.join(UNITS.split())})(?!\p{{L}})", f" {A_NUMBER} {A_UNIT} ")
+    text = F.regexp_replace(text, r"(?<!\p{L})\p{Lu}\p{Ll}+(?!\p{L})", A_NAME)
+    # The small form of a dotted capital I is two characters, which would split its word.
+    text = F.regexp_replace(F.lower(F.translate(text, "\u0130", "I")), rf"{NUMBER} ?(?:{'|'.join(UNITS.split())})(?!\p{{L}})", f" {A_NUMBER} {A_UNIT} ")
     text = F.regexp_replace(text, NUMBER, f" {A_NUMBER} ")
     return F.array_remove(F.split(text, r"[^\p{L}]+"), "")
 

@@ -49,3 +49,18 @@ def test_items_of_one_template(spark):
     b = spark.createDataFrame([(1, text.format(3, 3)), (2, text.format(4, 5)), (3, text.format(4, 5))], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.changed for r in find_leaks(a, b).collect()}
     assert found == {(1, 2): False, (2, 1): False, (3, 1): True, (4, 1): False, (4, 2): False}
+
+
+def test_names_that_begin_sentences(spark):
+    # Made-up question whose only name stands at the start of sentences.
+    text = "{0} has {1} apples in a wooden box. {0} eats two of them on the way to school and gives the rest to a friend. How many apples does the friend get?"
+    tom = text.format("Tom", 5)
+    docs = [
+        (1, text.format("Bob", 9)),
+        (2, f"\u0130zmir: {tom}"),
+        (3, f"as the teacher said {tom}"),
+        (4, text.format("Bob", 9).replace("Bob eats", "Eve eats")),
+    ]
+    a = spark.createDataFrame(docs, "doc_id long, text string")
+    b = spark.createDataFrame([(1, tom)], "item_id long, text string")
+    assert {r.doc_id: r.changed for r in find_leaks(a, b).collect()} == {1: True, 2: False, 3: False}
