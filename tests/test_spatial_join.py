@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -56,3 +57,14 @@ def test_a_hot_cell_is_split_on_both_sides(spark, left, right):
         rows = rows.join(join.points.select("_cell").distinct(), "_cell", "left_semi")
         buckets = [r["count"] for r in rows.groupBy("_cell", "_salt").count().collect()]
         assert max(buckets) <= max(n / 4, 100)
+
+
+def test_circles_are_never_broadcast(spark, tmp_path):
+    # Spark takes both sides for tiny, since it doesn't count the copies of each circle.
+    for k in "pa":
+        spark.range(50).selectExpr(f"id AS {k}id", f"id / 10 AS {k}lat", f"10.0 AS {k}lon").write.parquet(f"{tmp_path}/{k}")
+    left, right = (spark.read.parquet(f"{tmp_path}/{k}") for k in "pa")
+    pairs = within_distance(left, right, 50.0, "plat", "plon", "alat", "alon")
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin[^\[]*\[_cell#\w+, _salt", plan)
+    assert not re.search(r"BroadcastHashJoin \[_cell#\w+, _salt", plan)
