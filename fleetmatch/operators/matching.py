@@ -239,61 +239,51 @@ class Matcher:
             cap = max(cap, float(prof.zero_rating_points))
         return cap
 
-    def _reach(self, t_weight: float | None = None, raw: bool = False) -> Column:
-        """Per rider row, the farthest distance at which a driver with rating at most 5 can still
-        reach the rider's score floor; the full radius when the floor is unknown.
-
-        With floor f, urgency weight U, best traffic weight Tmax, vehicle bonus Vmax and rating
-        points at most Rcap, a pair needs distance points of at least x = f/(Tmax U) - Vmax - Rcap.
-        Distance points fall with distance, so that bounds the distance. The floor is lowered by
-        0.01 for rounding, and truncated distances get 0.01 km of slack.
+    def _reach(self, t_weight: Column, vehicle_points: Column, rating_points: Column) -> Column:
+        """The farthest distance at which a driver with these terms can still reach the rider's score
+        floor; the full radius when the floor is unknown.
+
+        With floor f, urgency weight U, traffic weight T, vehicle points V and rating points R, a
+        pair needs distance points of at least x = f/(T U) - V - R. Distance points fall with
+        distance, so that bounds the distance. The floor is lowered by 0.01 for rounding, and
+        truncated distances get 0.01 km of slack.
         """
         prof = self.prof
-        t_max = t_weight if t_weight is not None else max([w for _, w in prof.traffic_weights] + [prof.traffic_default])
-        u = F.col("urgency_weight")
-        v_max = F.when(F.col("_pkey").isNotNull(), F.lit(max(0.0, float(prof.vehicle_bonus)))).otherwise(F.lit(0.0))
-        x = (F.col("_floor") - F.lit(0.01)) / (F.lit(float(t_max)) * u) - v_max - F.lit(self._rating_cap())
         pts, z = float(prof.max_distance_points), float(prof.zero_points_km)
         if pts <= 0:
             return F.lit(self.radius)
-        d = F.lit(z) * (F.lit(pts) - x) / F.lit(pts)
+        weight = t_weight * F.col("urgency_weight")
+        x = (F.col("_floor") - F.lit(0.01)) / weight - vehicle_points - rating_points
         slack = 0.01 if prof.truncate_distance_first else 0.0
-        reach = F.when(x <= F.lit(0.0), F.lit(self.radius)).otherwise(d + F.lit(slack + 1e-6))
-        known = F.col("_floor").isNotNull() & (u * F.lit(float(t_max)) > F.lit(0.0))
-        if raw:
-            return F.when(known, reach).otherwise(F.lit(self.radius))
-        return F.when(known, F.least(F.lit(self.radius), F.greatest(F.lit(0.0), reach))).otherwise(
-            F.lit(self.radius)
+        reach = F.when(x <= F.lit(0.0), F.lit(self.radius)).otherwise(
+            F.lit(z) * (F.lit(pts) - x) / F.lit(pts) + F.lit(slack + 1e-6)
         )
+        known = F.col("_floor").isNotNull() & (weight > F.lit(0.0))
+        return F.when(known, F.least(F.lit(self.radius), reach)).otherwise(F.lit(self.radius))
 
     def _reach_pairs(self) -> DataFrame:
         """Pairs that can reach their rider's floor.
 
-        The reach depends on the driver's traffic weight, so each rider row is searched once per
-        weight, at that weight's reach, against drivers of that weight only (the weight is part of
-        the join key); a weight whose drivers cannot reach the floor at any distance is skipped.
-        Drivers with rating points above the cap (ratings above 5) are searched at the full radius.
+        Each rider is searched once, as far as the best driver possible could stand: the one with the
+        highest traffic weight, the rider's vehicle and the most rating points up to the cap. Of the
+        drivers found there, each has to be within the distance that its own terms allow. Drivers with
+        rating points above the cap (ratings above 5) are searched at the full radius.
         """
-        rp = F.col("rating_points")
+        prof, rp = self.prof, F.col("rating_points")
         normal = self.driver_side.where(rp.isNull() | (rp <= F.lit(self._rating_cap())))
         strong = self.driver_side.where(rp > F.lit(self._rating_cap()))
-        prof = self.prof
-        weights = sorted({float(w) for _, w in prof.traffic_weights} | {float(prof.traffic_default)})
-        per_weight = None
-        for w in weights:
-            part = (
-                self.narrow.withColumn("traffic_weight", F.lit(w))
-                .withColumn("_raw_reach", self._reach(w, raw=True))
-                .where(F.col("_raw_reach") >= F.lit(0.0))
-                .withColumn("_reach", F.least(F.lit(self.radius), F.col("_raw_reach")))
-                .drop("_raw_reach")
-            )
-            per_weight = part if per_weight is None else per_weight.unionByName(part)
+        bonus = F.lit(float(prof.vehicle_bonus))
+        most = F.when(F.col("_pkey").isNotNull(), F.greatest(F.lit(0.0), bonus)).otherwise(F.lit(0.0))
+        best = F.lit(float(max([w for _, w in prof.traffic_weights] + [prof.traffic_default])))
+        farthest = F.greatest(F.lit(0.0), self._reach(best, most, F.lit(self._rating_cap())))
         near = SpatialJoin(
-            normal, per_weight, self.radius, "driver_lat", "driver_lon", "rider_lat", "rider_lon",
-            salt_by=DRIVER_KEYS, keys=self.group + ["traffic_weight"], area_radius="_reach",
-        ).pairs().drop("_reach")
-        return near.unionByName(self._full_pairs(self.narrow, strong))
+            normal, self.narrow.withColumn("_reach", farthest), self.radius,
+            "driver_lat", "driver_lon", "rider_lat", "rider_lon",
+            salt_by=DRIVER_KEYS, keys=self.group, area_radius="_reach",
+        )
+        own = F.when(_vehicle_hit(F.col("_pkey"), F.col("_vkey")), bonus).otherwise(F.lit(0.0))
+        pairs = near.pairs(reach=self._reach(F.col("traffic_weight"), own, rp)).drop("_reach")
+        return pairs.unionByName(self._full_pairs(self.narrow, strong))
 
     def _score_floor(self, riders: DataFrame) -> DataFrame:
         """Per rider_id, a lower bound of its N-th best score, or no row when unknown."""
@@ -309,19 +299,13 @@ class Matcher:
         by_label = _top_per(
             cells.where(F.col("_vkey").isNotNull()), self.group + ["_fcell", "_vkey"], "_static", PROBE_PER_CELL * n
         )
+        # A driver on both lists is one probe, so that it doesn't count twice.
+        probes = any_vehicle.withColumn("_all", F.lit(True)).unionByName(by_label.withColumn("_all", F.lit(False)))
+        probes = probes.groupBy(*any_vehicle.columns).agg(F.max("_all").alias("_all"))
         r = riders.withColumn("_fcell", fine.point_cell(F.col("rider_lat"), F.col("rider_lon")))
         d = haversine_km(F.col("rider_lat"), F.col("rider_lon"), F.col("driver_lat"), F.col("driver_lon"))
-        keys = self.group + RIDER_KEYS + DRIVER_KEYS
-        pairs = (
-            r.join(any_vehicle, self.group + ["_fcell"])
-            .unionByName(
-                r.join(by_label.withColumn("_pkey", F.col("_vkey")).drop("_vkey"), self.group + ["_fcell", "_pkey"])
-                .withColumn("_vkey", F.col("_pkey")),
-                allowMissingColumns=False,
-            )
-            .dropDuplicates(keys)
-            .withColumn("distance_km", d)
-        )
+        pairs = r.join(probes, self.group + ["_fcell"]).where(F.col("_all") | _vehicle_hit(F.col("_pkey"), F.col("_vkey")))
+        pairs = pairs.withColumn("distance_km", d)
         if prof.has_cutoff:
             pairs = pairs.where(F.col("distance_km") <= F.lit(prof.search_radius_km))
         scored = score_pairs(pairs, prof).where(F.col("score_out").isNotNull())

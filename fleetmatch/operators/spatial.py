@@ -22,7 +22,13 @@ work of that cell is the product of the two counts. Cells whose work exceeds
 copied along its own line. ``p`` and ``a`` follow the two counts, so the larger
 side is cut more and copied less, and no bucket holds all rows of a large side.
 The split table comes from two cell histograms in the same plan; nothing is
-collected to the driver.
+collected to the driver. It has a few rows for each partition at most, so it is
+broadcast, and each side is shuffled once.
+
+Circles of different sizes: where each ``areas`` row has a radius of its own, there
+are several grids, or layers, each with cells half as wide as the one before. A
+circle goes to the layer that suits its size, where it touches few cells, and a
+point to its cell in every layer.
 """
 
 from __future__ import annotations
@@ -46,7 +52,11 @@ PAIRS_PER_TASK_CONF = "fleetmatch.join.pairsPerTask"
 # Smallest cell height in degrees (about 100 m), which a search radius near 0 would undercut.
 LEAST_CELL_DEG = 0.001
 # Grid cells per search radius: smaller cells copy each circle to more cells but test fewer far pairs.
-CELLS_PER_RADIUS = 3
+CELLS_PER_RADIUS = 1
+# Layers for circles of different sizes; the last one also takes all smaller circles.
+LAYERS = 5
+# Cell keys of different layers are this far apart.
+_LAYER_STRIDE = 1 << 48
 
 
 class Grid:
@@ -163,11 +173,23 @@ class SpatialJoin:
         self.keys = list(keys or [])
         cell_keys = self.keys + ["_cell"]
         self.cols = (point_lat, point_lon, area_lat, area_lon)
-        grid = Grid(radius_km, cell_deg)
         budget = _pairs_per_task(points, pairs_per_task)
         point_cols = points.columns
-        p = points.withColumn("_cell", grid.point_cell(F.col(point_lat), F.col(point_lon)))
-        a = grid.circle_cells(areas, area_lat, area_lon, radius_col=area_radius)
+        # The circles of each layer, from the largest to the smallest.
+        limits = [self.radius_km / 2**k for k in range(LAYERS if area_radius else 1)]
+        grids = [Grid(limit, cell_deg) for limit in limits]
+        homes = [g.point_cell(F.col(point_lat), F.col(point_lon)) + F.lit(k * _LAYER_STRIDE) for k, g in enumerate(grids)]
+        p = points.withColumn("_cell", F.explode(F.array(*homes)) if area_radius else homes[0])
+        a = None
+        for k, grid in enumerate(grids):
+            layer = areas
+            if k > 0:
+                layer = layer.where(F.col(area_radius) <= F.lit(limits[k]))
+            if k + 1 < len(grids):
+                layer = layer.where(F.col(area_radius) > F.lit(limits[k + 1]))
+            layer = grid.circle_cells(layer, area_lat, area_lon, radius_col=area_radius)
+            layer = layer.withColumn("_cell", F.col("_cell") + F.lit(k * _LAYER_STRIDE))
+            a = layer if a is None else a.unionByName(layer)
 
         # Cells whose pair work exceeds the budget, with the number of buckets to split them into.
         p_hist = p.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_np"))
@@ -181,7 +203,7 @@ class SpatialJoin:
         across = F.least("_na", need, F.greatest(F.lit(1), F.round(F.sqrt(need * F.col("_na") / F.col("_np")))))
         hot = cells.where(F.col("_work") > limit).withColumn("_across", across.cast("int"))
         hot = hot.withColumn("_down", F.least("_np", F.ceil(need / F.col("_across"))).cast("int"))
-        hot = hot.select(*cell_keys, "_down", "_across")
+        hot = F.broadcast(hot.select(*cell_keys, "_down", "_across"))
 
         def dealt(side: DataFrame, own: str, copies: str, hashed: list[str], salt) -> DataFrame:
             """Gives each row a line of its own side and a copy for each line of the other side."""
@@ -195,15 +217,18 @@ class SpatialJoin:
         self.points = p.repartition(_join_partitions(points), *cell_keys, "_salt")
         self.areas = dealt(a, "_across", "_down", areas.columns, F.col("_copy") * width + F.col("_line"))
 
-    def pairs(self, distance_col: str = "distance_km") -> DataFrame:
+    def pairs(self, distance_col: str = "distance_km", reach: Column | None = None) -> DataFrame:
+        """The pairs with their distance; ``reach`` narrows the radius pair by pair, from columns of both sides."""
         point_lat, point_lon, area_lat, area_lon = self.cols
         d = haversine_km(F.col(point_lat), F.col(point_lon), F.col(area_lat), F.col(area_lon))
-        reach = F.lit(self.radius_km)
-        if self.area_radius is not None:
-            reach = F.least(reach, F.col(self.area_radius))
+        if reach is None:
+            reach = F.lit(self.radius_km) if self.area_radius is None else F.least(F.lit(self.radius_km), self.area_radius)
+        # Cheaper than the distance, and never more than it.
+        apart = F.abs(F.col(point_lat) - F.col(area_lat)) - F.lit(BOX_MARGIN_DEG)
         # Spark expects far fewer circles than there are, since it doesn't count copies, and would broadcast them.
         return (
             self.points.join(self.areas.hint("merge"), self.keys + ["_cell", "_salt"])
+            .where(apart * F.lit(math.radians(EARTH_RADIUS_KM)) <= reach)
             .withColumn(distance_col, d)
             .where(F.col(distance_col) <= reach)
             .drop("_cell", "_salt")

@@ -68,3 +68,18 @@ def test_circles_are_never_broadcast(spark, tmp_path):
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"SortMergeJoin[^\[]*\[_cell#\w+, _salt", plan)
     assert not re.search(r"BroadcastHashJoin \[_cell#\w+, _salt", plan)
+
+
+def test_circles_of_different_sizes(spark):
+    rng = random.Random(7)
+    left, right = points(rng, 150, CENTRES, 0.5), points(rng, 120, CENTRES, 0.5)
+    sizes = [rng.choice([0.0, 0.5, 3.0, 3.125, 6.0, 12.5, 20.0, 50.0]) for _ in right]
+    pl = spark.createDataFrame([(i, *a) for i, a in enumerate(left)], "pid long, plat double, plon double")
+    ar = [(i, *b, r) for i, (b, r) in enumerate(zip(right, sizes, strict=True))]
+    ar = spark.createDataFrame(ar, "aid long, alat double, alon double, size double")
+    join = SpatialJoin(pl, ar, 50.0, "plat", "plon", "alat", "alon", area_radius="size")
+    want = sorted((i, j) for i, a in enumerate(left) for j, b in enumerate(right) if haversine(a, b) <= sizes[j])
+    assert sorted((r.pid, r.aid) for r in join.pairs().collect()) == want
+    # Away from the poles, each circle is copied to few cells, whatever its size.
+    copies = join.areas.where("abs(alat) < 60").groupBy("aid").count().agg({"count": "max"}).first()[0]
+    assert copies <= 12
