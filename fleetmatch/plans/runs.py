@@ -118,7 +118,7 @@ def classic_job(spark, drivers, riders, output=None) -> RunResult:
     sinks.write_json_lines(m, f"{path}/matches")
     back = sinks.read_json_lines(spark, f"{path}/matches", CLASSIC_SCHEMA)
     sinks.write_csv(back, f"{path}/csv")
-    cands = M.candidates(drivers, riders, P.CLASSIC).select(
+    cands = M.candidates(drivers, riders, P.CLASSIC, best=10).select(
         "rider_id", "driver_id", "distance_km", F.col("raw_score").alias("match_score")
     )
     order = [F.col("match_score").desc_nulls_last(), F.col("rider_id").asc(), F.col("driver_id").asc()]

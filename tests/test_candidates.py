@@ -6,7 +6,7 @@ import pytest
 
 from fleetmatch.operators import matching
 from fleetmatch.plans import candidates, inputs, reports
-from fleetmatch.profile import RADIUS
+from fleetmatch.profile import CLASSIC, RADIUS
 from fleetmatch.sources.tables import DRIVERS, RIDERS
 
 HERE, FAR = [10.0, 20.0], [10.0, 21.0]
@@ -85,14 +85,15 @@ def test_reports_on_matches(spark, fleet):
     assert bands == {"0-20": 0, "20-40": 2, "40-60": 1, "60-80": 1, "80-100": 2}
 
 
-def test_best_pairs_of_a_crowd(spark):
+@pytest.mark.parametrize("rules", [RADIUS, CLASSIC], ids=lambda rules: rules.name)
+def test_best_pairs_of_a_crowd(spark, rules):
     """The best pairs overall are found without listing a crowd pair by pair."""
     drivers = [(d, "A", [10.0 + d % 13 / 50, 20.0], ("SUV", "Sedan")[d % 2], 1.0 + d % 41 / 10, "available", "low") for d in range(1, 121)]
     riders = [(r, [10.0 + r % 7 / 30, 20.0], "SUV", ("high", "low")[r % 2]) for r in range(1, 31)]
     drivers, riders = spark.createDataFrame(drivers, DRIVERS), spark.createDataFrame(riders, RIDERS)
     order = lambda p: (-p.raw_score, p.rider_id, p.driver_id)
-    everyone = sorted(matching.candidates(drivers, riders, RADIUS).collect(), key=order)
-    best = sorted(matching.candidates(drivers, riders, RADIUS, best=4).collect(), key=order)
+    everyone = sorted(matching.candidates(drivers, riders, rules).collect(), key=order)
+    best = sorted(matching.candidates(drivers, riders, rules, best=4).collect(), key=order)
     assert len(everyone) == 3600
     assert 4 <= len(best) < 100
     assert list(map(order, best[:4])) == list(map(order, everyone[:4]))
