@@ -97,3 +97,44 @@ def test_best_pairs_of_a_crowd(spark, rules):
     assert len(everyone) == 3600
     assert 4 <= len(best) < 100
     assert list(map(order, best[:4])) == list(map(order, everyone[:4]))
+
+
+def most_shuffled(df):
+    """Rows of the largest shuffle in the plan that produced the rows of ``df``."""
+    todo, most = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+@pytest.mark.parametrize("budget", [None, "500"])
+def test_all_candidates_are_ranked_where_they_are_found(spark, budget):
+    ratings = [None, 1.0, 2.0, 3.0, 4.0, 5.0]
+    drivers = [(k, "D", [10.0, 20.0 + k / 1000], "SUV", ratings[k % 6], "available", "low") for k in range(50)]
+    riders = [(k, [10.0, 20.0 - k / 1000], "SUV", "high") for k in range(80)]
+    # Rows that share an id share a ranking, wherever they are.
+    riders += [(3, [10.2, 20.1], "Any", "low"), (None, HERE, "SUV", "high")]
+    d, r = spark.createDataFrame(drivers, DRIVERS), spark.createDataFrame(riders, RIDERS)
+    if budget:
+        spark.conf.set("fleetmatch.join.pairsPerTask", budget)
+    try:
+        found = matching.ranked_candidates(d, r, RADIUS)
+        rows = found.collect()
+    finally:
+        spark.conf.unset("fleetmatch.join.pairsPerTask")
+    scores = {}
+    for pair in candidates.scored_candidates(d, r).collect():
+        scores.setdefault(pair.rider_id, []).append((pair.match_score is None, -(pair.match_score or 0), pair.driver_id))
+    expected = {(rider, k + 1): x[2] for rider, all_of in scores.items() for k, x in enumerate(sorted(all_of))}
+    assert len(rows) == len(expected) == 81 * 50
+    assert {(x.rider_id, x["rank"]): x.driver_id for x in rows} == expected
+    assert most_shuffled(found) < len(rows) / 2
