@@ -5,9 +5,9 @@ import math
 import pytest
 
 from fleetmatch.operators import matching
-from fleetmatch.plans import candidates, inputs, reports
+from fleetmatch.plans import candidates, inputs, reports, runs
 from fleetmatch.profile import CLASSIC, RADIUS
-from fleetmatch.sources.tables import DRIVERS, RIDERS
+from fleetmatch.sources.tables import DRIVERS, RIDERS, read_drivers, read_riders
 
 HERE, FAR = [10.0, 20.0], [10.0, 21.0]
 # (50 + 30 + 20) * 1.0 * 1.3, (50 + 16) * 0.75 * 1.3, (50 + 20) * 1.0 * 0.8 and (50 + 16) * 0.75 * 0.8.
@@ -138,3 +138,17 @@ def test_all_candidates_are_ranked_where_they_are_found(spark, budget):
     assert len(rows) == len(expected) == 81 * 50
     assert {(x.rider_id, x["rank"]): x.driver_id for x in rows} == expected
     assert most_shuffled(found) < len(rows) / 2
+
+
+def test_a_radius_run_lists_all_candidates_once(spark, fleet, monkeypatch):
+    listed, own = [], matching.Matcher.candidates
+
+    def counted(self, pruned=False):
+        listed.append(pruned)
+        return own(self, pruned)
+
+    monkeypatch.setattr(matching.Matcher, "candidates", counted)
+    found = runs.radius_job(spark, read_drivers(spark, fleet), read_riders(spark, fleet)).reports
+    assert listed.count(False) == 1
+    assert tuple(found["match_funnel"].first()) == (5, 4, 3, 12, 6, 6)
+    assert found["candidate_avg_score"].first()[0] == pytest.approx((130.0 + 64.35 + 56.0 + 39.6) / 4)
